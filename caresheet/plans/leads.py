@@ -25,7 +25,7 @@ LEADS_FROM = dt.date(2021, 1, 1)
 _LEAD_DATA = "struct<lead_data: array<string>>"
 
 
-def _lenient_json(spark: SparkSession) -> None:
+def lenient_json(spark: SparkSession) -> None:
     """Read JSON objects with repeated keys the way common JSON parsers do: the last one wins."""
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -212,7 +212,7 @@ def unparseable_responses(responses: DataFrame) -> DataFrame:
 
 def lead_response_unnest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed lead-API responses as one row per lead record."""
-    _lenient_json(spark)
+    lenient_json(spark)
     records = unnest_responses(ClinicTables(spark, source_dir).lead_responses)
     return records.drop("element")
 
@@ -236,7 +236,7 @@ def first_lead_keys(spark: SparkSession, responses: DataFrame) -> DataFrame:
 
 def lead_key_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Field names of the first lead found when scanning stages 1 to 24 in order."""
-    _lenient_json(spark)
+    lenient_json(spark)
     return first_lead_keys(spark, ClinicTables(spark, source_dir).lead_responses)
 
 
@@ -255,7 +255,7 @@ def key_inventory(responses: DataFrame) -> DataFrame:
 
 def lead_key_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every top-level key across all landed lead records, with how often and where it appears."""
-    _lenient_json(spark)
+    lenient_json(spark)
     return key_inventory(ClinicTables(spark, source_dir).lead_responses)
 
 
