@@ -54,7 +54,11 @@ def visit_candidates(appointments: DataFrame, registration: DataFrame, csr_terms
 def visit_rows(appointments: DataFrame, registration: DataFrame, csr_terms: DataFrame,
                prescriptions: DataFrame, as_of: dt.date) -> DataFrame:
     """One visit per raw phone text and day (NULL phones form one group): the latest appointment."""
-    candidates = visit_candidates(appointments, registration, csr_terms, prescriptions, as_of)
+    return finish_visits(visit_candidates(appointments, registration, csr_terms, prescriptions, as_of))
+
+
+def finish_visits(candidates: DataFrame) -> DataFrame:
+    """Apply the phone-day rule to candidate visits and shape the report columns."""
     kept = keep_one_per_group(candidates, ["mobile_number", "opd_date"],
                               [F.col("appointment_date").desc(), F.col("patient_id"), F.col("_id")])
     return kept.select(
