@@ -57,14 +57,14 @@ FREQUENT_SHARE = 0.00075
 def frequent_phones(leads: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     """Phones found in at least ``share`` of the lead rows that have a valid phone.
 
-    Counting is one aggregation with map-side combining; the total is a
-    one-row aggregate joined by broadcast, so no task sees all phones.
+    Counting is one aggregation with map-side combining. The number of rows
+    with a valid phone is a scalar computed first, so the cut is a constant
+    filter on the per-phone counts.
     """
     phones = leads.select(ten_digit_phone("lead_phone").alias("phone")).where(F.col("phone").isNotNull())
+    total = phones.count()
     counts = phones.groupBy("phone").agg(F.count(F.lit(1)).alias("n_phone"))
-    total = phones.agg(F.count(F.lit(1)).alias("n"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("n_phone") >= F.col("n") * F.lit(share))
+    return (counts.where(F.col("n_phone") >= F.lit(total * share))
             .select("phone", F.col("n_phone").cast("double").alias("rows_estimate")))
 
 

@@ -276,7 +276,7 @@ _PHONE_SQL = """
    '[6-9][0-9]{9}')
  THEN CASE WHEN length(d) = 12 AND d LIKE '91%' THEN substr(d, 3) WHEN length(d) = 11 AND d LIKE '0%' THEN substr(d, 2) ELSE d END END)"""
 
-REFERENCE_SQL = {
+_SQL = {
     "lead_sheet_latest": LEAD_SHEET_LATEST_SQL,
     "lead_sheet_index": f"""
 SELECT {_KEY_SQL} AS lead_id, max(row_no) AS row_no FROM leads WHERE {_KEY_SQL} <> '' GROUP BY 1""",
@@ -310,3 +310,10 @@ p AS (SELECT patient_id, {_PHONE_SQL} AS phone
       FROM (SELECT *, regexp_replace(mobile_number, '[^0-9]', '', 'g') AS d FROM patient_registration))
 SELECT l.lead_id, p.patient_id, l.phone FROM l JOIN p ON l.phone = p.phone""",
 }
+
+LEAD_SHEET_LATEST_SQL = _SQL["lead_sheet_latest"]
+LEAD_SHEET_INDEX_SQL = _SQL["lead_sheet_index"]
+LEADS_IN_STAGE_RANGE_SQL = _SQL["leads_in_stage_range"]
+LEAD_STAGE_PAGE_SQL = _SQL["lead_stage_page"]
+LEAD_STAGE_COUNTS_SQL = _SQL["lead_stage_counts"]
+LEAD_PHONE_PATIENT_MATCH_SQL = _SQL["lead_phone_patient_match"]

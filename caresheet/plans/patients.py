@@ -256,4 +256,10 @@ FROM d""",
     }
 
 
-REFERENCE_SQL = _reference_sql()
+_SQL = _reference_sql()
+PATIENT_360_SQL = _SQL["patient_360"]
+PATIENT_PLAN_STANDING_SQL = _SQL["patient_plan_standing"]
+CARE_EPISODES_SQL = _SQL["care_episodes"]
+APPOINTMENT_PLAN_COVERAGE_SQL = _SQL["appointment_plan_coverage"]
+APPOINTMENT_VISIT_KIND_SQL = _SQL["appointment_visit_kind"]
+STAFF_ASSIGNMENT_HISTORY_SQL = _SQL["staff_assignment_history"]

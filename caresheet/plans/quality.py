@@ -388,4 +388,12 @@ FROM ({phones}) WHERE valid GROUP BY phone HAVING count(*) >= 2""",
     }
 
 
-REFERENCE_SQL = _reference_sql()
+_SQL = _reference_sql()
+SOURCE_VALIDATION_AUDIT_SQL = _SQL["source_validation_audit"]
+APPOINTMENT_QUARANTINE_SQL = _SQL["appointment_quarantine"]
+PLAN_QUARANTINE_SQL = _SQL["plan_quarantine"]
+ORPHAN_REFERENCES_SQL = _SQL["orphan_references"]
+DUPLICATE_ROW_REPORT_SQL = _SQL["duplicate_row_report"]
+VISIT_EXCLUSION_AUDIT_SQL = _SQL["visit_exclusion_audit"]
+PATIENT_PHONE_NORMALIZED_SQL = _SQL["patient_phone_normalized"]
+SHARED_PHONE_GROUPS_SQL = _SQL["shared_phone_groups"]

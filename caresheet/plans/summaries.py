@@ -378,4 +378,17 @@ FROM patient_appointment, bounds WHERE CAST(appointment_date AS DATE) BETWEEN st
     }
 
 
-REFERENCE_SQL = _reference_sql()
+_SQL = _reference_sql()
+MONTHLY_PLAN_STATUS_SUMMARY_SQL = _SQL["monthly_plan_status_summary"]
+RENEWAL_OUTCOME_BY_HOSPITAL_SQL = _SQL["renewal_outcome_by_hospital"]
+VISIT_MONTHLY_SUMMARY_SQL = _SQL["visit_monthly_summary"]
+FEEDBACK_ABSENCE_RATE_SQL = _SQL["feedback_absence_rate"]
+SESSION_ABSENCE_BY_STAFF_SQL = _SQL["session_absence_by_staff"]
+STAFF_CASELOAD_SQL = _SQL["staff_caseload"]
+OPD_TO_PLAN_CONVERSION_SQL = _SQL["opd_to_plan_conversion"]
+PLAN_RETENTION_COHORTS_SQL = _SQL["plan_retention_cohorts"]
+LEAD_SOURCE_FUNNEL_SQL = _SQL["lead_source_funnel"]
+HOSPITAL_MONTHLY_KPIS_SQL = _SQL["hospital_monthly_kpis"]
+CSR_SHARE_BY_HOSPITAL_SQL = _SQL["csr_share_by_hospital"]
+PLAN_REVENUE_BY_MONTH_SQL = _SQL["plan_revenue_by_month"]
+SLOT_LOAD_BY_HOSPITAL_SQL = _SQL["slot_load_by_hospital"]

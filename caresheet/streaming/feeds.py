@@ -240,7 +240,7 @@ def lead_response_stream_landing(spark: SparkSession, source_dir: str) -> DataFr
 # --------------------------------------------------------------------------- reference SQL
 # Once a feed is consumed, each streaming result equals one batch aggregation.
 
-REFERENCE_SQL = {
+_SQL = {
     "appointment_stream_daily_load": """
 SELECT CAST(appointment_date AS DATE) AS day, hosp_name, count(*) AS appointments,
        count(*) FILTER (WHERE appointment_time_slot IS NOT NULL AND appointment_time_slot <> '') AS slotted,
@@ -268,3 +268,8 @@ FROM patient_appointment
 WHERE appointment_date IS NOT NULL AND epoch(date_created - appointment_date) > 86400
 GROUP BY ALL""",
 }
+
+APPOINTMENT_STREAM_DAILY_LOAD_SQL = _SQL["appointment_stream_daily_load"]
+FEEDBACK_STREAM_DAILY_SQL = _SQL["feedback_stream_daily"]
+SESSION_STREAM_ATTENDANCE_SQL = _SQL["session_stream_attendance"]
+APPOINTMENT_LATE_ENTRY_MONITOR_SQL = _SQL["appointment_late_entry_monitor"]
