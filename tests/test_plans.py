@@ -40,8 +40,12 @@ def test_plan_shape(spark, sf001, job):
     assert not single_partition_steps(plan), f"{job.__name__} gathers rows into one partition"
 
 
+def formatted(df) -> str:
+    return df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def test_report_filters_reach_the_scan(spark, sf001):
-    plan = visit_report.visit_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = formatted(visit_report.visit_report(spark, sf001))
     pushed = [line for line in plan.splitlines() if "PushedFilters" in line and "appointment_date" in line]
     assert any("GreaterThanOrEqual(appointment_date" in line and "LessThan(appointment_date" in line
                for line in pushed)
