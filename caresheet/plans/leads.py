@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -59,16 +59,15 @@ def check_sheet_header(columns: list[str]) -> None:
         raise ValueError(f"lead sheet header {sheet} is not {list(LEAD_SHEET_COLUMNS)}")
 
 
-def index_leads(leads: DataFrame) -> tuple[DataFrame, Observation]:
-    """Map each stripped, non-blank lead id to its last sheet row; count all rows read.
+def index_leads(leads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Map each stripped, non-blank lead id to its last sheet row, and count all rows read.
 
-    The record count (blank ids included) is observed while the index is
-    computed, so reporting it costs no extra pass.
+    Returns the index and a one-row count of the sheet's records (blank ids
+    included); on Parquet the count is answered from file footers.
     """
     check_sheet_header(leads.columns)
-    records = Observation("lead_sheet_records")
-    observed = leads.observe(records, F.count(F.lit(1)).alias("records"))
-    index = (observed.withColumn("_key", sheet_key("lead_id")).where(F.col("_key") != F.lit(""))
+    records = leads.agg(F.count(F.lit(1)).alias("records"))
+    index = (leads.withColumn("_key", sheet_key("lead_id")).where(F.col("_key") != F.lit(""))
              .groupBy(F.col("_key").alias("lead_id")).agg(F.max("row_no").alias("row_no")))
     return index, records
 

@@ -13,7 +13,6 @@ import datetime as dt
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -45,9 +44,28 @@ def _probability(scored: DataFrame) -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
+#: Score bins for ROC AUC; ties inside a bin count as half, so the error is below 1 / AUC_BINS.
+AUC_BINS = 100_000
+
+
 def auc(scored: DataFrame, label: str = "label", score: str = "score") -> float:
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, metricName="areaUnderROC")
-    return evaluator.evaluate(scored.select(F.col(score).cast("double"), F.col(label).cast("double")))
+    """Area under the ROC curve of ``score`` for a 0/1 ``label``.
+
+    Positives and negatives are counted per score bin in one aggregation (at
+    most ``AUC_BINS`` rows reach the driver), then the Mann-Whitney sum runs
+    over the ordered bins.
+    """
+    binned = (scored.select(F.floor(F.col(score) * AUC_BINS).alias("bin"), F.col(label).alias("y"))
+              .groupBy("bin").agg(F.sum("y").alias("pos"), F.sum(1 - F.col("y")).alias("neg")).collect())
+    total_pos = sum(r["pos"] for r in binned)
+    total_neg = sum(r["neg"] for r in binned)
+    if not total_pos or not total_neg:
+        return float("nan")
+    below, wins = 0, 0.0
+    for r in sorted(binned, key=lambda r: r["bin"]):
+        wins += r["pos"] * (below + 0.5 * r["neg"])
+        below += r["neg"]
+    return wins / (total_pos * total_neg)
 
 
 def log_loss(scored: DataFrame, label: str = "label", score: str = "score") -> float:

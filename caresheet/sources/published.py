@@ -16,15 +16,16 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 #: Marker written into a version folder once that version is the published output.
 PUBLISHED_MARKER = "_PUBLISHED"
 
 #: CSV settings for spreadsheet targets: a header row, empty cells for NULL and '',
-#: RFC 4180 quoting, and no trimming of leading or trailing spaces in text.
+#: RFC 4180 quoting, no trimming of leading or trailing spaces in text, and quoted
+#: line breaks inside a cell read back as part of the cell.
 SHEET_CSV_OPTIONS = {
+    "multiLine": "true",
     "header": "true",
     "nullValue": "",
     "emptyValue": "",
@@ -106,7 +107,8 @@ class PublishedTarget:
     def publish(self, df: DataFrame, keep_previous_when_empty: bool = False) -> PublishResult:
         """Write ``df`` as a new version and publish it.
 
-        The rows are counted while they are written (one pass). With
+        The rows are counted from the written version (Parquet footers, or the
+        report's own CSV lines), not by running ``df`` a second time. With
         ``keep_previous_when_empty`` an empty result is not published and the
         previous output stays current; otherwise an empty result publishes a
         header-only version.
@@ -115,16 +117,14 @@ class PublishedTarget:
         version = f"v={stamp}-{uuid.uuid4().hex[:8]}"
         fs = self._fs()
         target = fs.path(version)
-        counter = Observation(f"rows_{uuid.uuid4().hex[:8]}")
-        observed = df.observe(counter, F.count(F.lit(1)).alias("rows"))
+        location = f"{self.path.rstrip('/')}/{version}"
         try:
-            (observed.write.format(self.fmt).options(**self.options).mode("errorifexists")
-             .save(f"{self.path.rstrip('/')}/{version}"))
+            df.write.format(self.fmt).options(**self.options).mode("errorifexists").save(location)
+            rows = self.spark.read.options(**self.options).schema(df.schema).format(self.fmt).load(location).count()
         except Exception:
             if fs.exists(target):
                 fs.remove_own(target)
             raise
-        rows = int(counter.get.get("rows", 0))
         if rows == 0 and keep_previous_when_empty:
             fs.remove_own(target)
             return PublishResult(rows=0, version=None, published=False)

@@ -19,7 +19,7 @@ def test_index_keeps_last_row_and_counts_records(spark, scratch):
     write_tables(spark, scratch, {"leads": rows})
     index, records = leads.index_leads(spark.read.parquet(os.path.join(scratch, "leads.parquet")))
     assert sorted(tuple(r) for r in index.collect()) == [("a", 5), ("b", 3)]
-    assert records.get["records"] == 4
+    assert records.first()["records"] == 4
 
 
 def test_header_check_fails_on_other_columns(spark):

@@ -60,3 +60,11 @@ def test_snapshot_counts_match_sources(spark, sf001, scratch):
     out = {r.table_name: r.rows for r in refresh.clinic_source_snapshot(spark, sf001, scratch).collect()}
     for name, rows in out.items():
         assert rows == pq.read_metadata(os.path.join(sf001, f"{name}.parquet")).num_rows
+
+
+def test_cells_with_line_breaks_count_once(spark, scratch):
+    # A comment with line breaks, made up for the test.
+    target = PublishedTarget(spark, os.path.join(scratch, "leads"))
+    result = target.publish(spark.createDataFrame([("a\nb\nc", 1), ("d", 2)], "comments string, n bigint"))
+    assert result.rows == 2
+    assert sorted(r.comments for r in target.read("comments string, n bigint").collect()) == ["a\nb\nc", "d"]
