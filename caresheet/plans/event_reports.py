@@ -28,13 +28,13 @@ SESSION_REPORT_COLUMNS = ("created_by_user_id", "session_date", "lead_source", "
 
 
 def tag_events(events: DataFrame, registration: DataFrame, csr_terms: DataFrame, date_col: str,
-               as_of: dt.date) -> DataFrame:
+               as_of: dt.date, csr_counts: DataFrame | None = None) -> DataFrame:
     """Events of the window with ``lead_source`` and ``category_type``, repeated per CSR record."""
     windowed = events.where(day_window(date_col, as_of, EVENT_MONTHS))
     reg = registration.select("patient_id", "lead_source", "is_nvf_facility",
                               F.lit(True).alias("_registered"))
     tagged = (windowed.join(reg, "patient_id", "left")
-              .join(csr_record_counts(csr_terms), "patient_id", "left")
+              .join(csr_counts if csr_counts is not None else csr_record_counts(csr_terms), "patient_id", "left")
               .withColumn("category_type",
                           category(F.col("_registered").isNotNull(), F.col("is_nvf_facility"),
                                    F.coalesce(F.col("csr_records"), F.lit(0)) > 0)))
@@ -42,14 +42,14 @@ def tag_events(events: DataFrame, registration: DataFrame, csr_terms: DataFrame,
 
 
 def feedback_rows(feedback: DataFrame, registration: DataFrame, csr_terms: DataFrame,
-                  as_of: dt.date) -> DataFrame:
-    return tag_events(feedback, registration, csr_terms, "feedback_date", as_of).select(
+                  as_of: dt.date, csr_counts: DataFrame | None = None) -> DataFrame:
+    return tag_events(feedback, registration, csr_terms, "feedback_date", as_of, csr_counts).select(
         *FEEDBACK_REPORT_COLUMNS)
 
 
 def session_rows(sessions: DataFrame, registration: DataFrame, csr_terms: DataFrame,
-                 as_of: dt.date) -> DataFrame:
-    return tag_events(sessions, registration, csr_terms, "session_date", as_of).select(
+                 as_of: dt.date, csr_counts: DataFrame | None = None) -> DataFrame:
+    return tag_events(sessions, registration, csr_terms, "session_date", as_of, csr_counts).select(
         *SESSION_REPORT_COLUMNS)
 
 

@@ -111,3 +111,41 @@ PATIENT_DIAGNOSIS_SUMMARY_SQL = """
 SELECT patient_id, max(diagnosis_name) AS diagnosis_name, max(assessment_name) AS assessment_name
 FROM patient_provision_diagnosis_treatment GROUP BY patient_id
 """
+
+
+class PatientLookups:
+    """The per-patient lookups of one snapshot, built on first use.
+
+    None of them depends on the report date, so a job that computes reports
+    for many dates can :meth:`materialize` them once to the shared work folder
+    and read the written tables for every date instead of rescanning the
+    appointment table each time.
+    """
+
+    def __init__(self, t: ClinicTables):
+        self._t = t
+        self._frames: dict[str, DataFrame] = {}
+
+    def _builders(self):
+        t = self._t
+        return {
+            "care_team": lambda: care_team(t.assignments, t.appointments),
+            "diagnosis": lambda: diagnosis_summary(t.diagnoses),
+            "first_visit": lambda: first_visit_day(t.appointments),
+            "visited": lambda: visited_patients(t.appointments),
+            "prescription": lambda: prescription_flag(t.prescriptions),
+            "csr_counts": lambda: csr_record_counts(t.csr_terms),
+        }
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            self._frames[name] = self._builders()[name]()
+        return self._frames[name]
+
+    def materialize(self, spark: SparkSession, folder: str) -> "PatientLookups":
+        """Write every lookup under ``folder`` and read them back from there."""
+        for name in self._builders():
+            path = f"{folder.rstrip('/')}/{name}"
+            self[name].write.mode("errorifexists").parquet(path)
+            self._frames[name] = spark.read.parquet(path)
+        return self

@@ -10,9 +10,10 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from caresheet.plans.event_reports import feedback_rows, session_rows
 from caresheet.plans.exports import feedback_cells, plan_cells, session_cells, visit_cells
+from caresheet.plans.lookups import PatientLookups
 from caresheet.plans.plan_report import lifecycle_report
 from caresheet.plans.visit_report import visit_rows
-from caresheet.session import work_root
+from caresheet.session import new_work_dir, work_root
 from caresheet.sources.published import PublishedTarget
 from caresheet.sources.relational import read_landed_copy
 from caresheet.sources.tables import CLINIC_TABLES, ClinicTables, as_date
@@ -24,13 +25,15 @@ def _default_root(spark: SparkSession, name: str) -> str:
     return os.path.join(work_root(spark), "caresheet", name)
 
 
-def typed_reports(t: ClinicTables, as_of: dt.date) -> dict[str, DataFrame]:
-    """The four typed reports for one report date."""
+def typed_reports(t: ClinicTables, as_of: dt.date, lookups: PatientLookups | None = None) -> dict[str, DataFrame]:
+    """The four typed reports for one report date, optionally over materialized lookups."""
+    lk = lookups or PatientLookups(t)
     return {
-        "plans": lifecycle_report(t, as_of),
-        "visits": visit_rows(t.appointments, t.registration, t.csr_terms, t.prescriptions, as_of),
-        "feedback": feedback_rows(t.feedback, t.registration, t.csr_terms, as_of),
-        "sessions": session_rows(t.sessions, t.registration, t.csr_terms, as_of),
+        "plans": lifecycle_report(t, as_of, lk),
+        "visits": visit_rows(t.appointments, t.registration, t.csr_terms, t.prescriptions, as_of,
+                             lk["first_visit"], lk["prescription"]),
+        "feedback": feedback_rows(t.feedback, t.registration, t.csr_terms, as_of, lk["csr_counts"]),
+        "sessions": session_rows(t.sessions, t.registration, t.csr_terms, as_of, lk["csr_counts"]),
     }
 
 
@@ -96,6 +99,9 @@ def report_backfill(spark: SparkSession, source_dir: str, from_month=None, to_mo
     a date replaces only that date's output. Rows entered after a date are not
     removed: the reports see the current tables. Without explicit months the
     period is the three months before the snapshot's month.
+
+    The per-patient lookups do not depend on the date; they are written once
+    to the shared work folder and read by every date's reports.
     """
     t = ClinicTables(spark, source_dir)
     if from_month is None or to_month is None:
@@ -106,9 +112,10 @@ def report_backfill(spark: SparkSession, source_dir: str, from_month=None, to_mo
             first = dt.date(first.year, first.month, 1) - dt.timedelta(days=1)
         from_month, to_month = dt.date(first.year, first.month, 1), last
     root = output_root or _default_root(spark, "backfill")
+    lookups = PatientLookups(t).materialize(spark, new_work_dir(spark, "backfill-lookups"))
     counts = []
     for day in month_ends(as_date(from_month), as_date(to_month)):
-        for name, df in typed_reports(t, day).items():
+        for name, df in typed_reports(t, day, lookups).items():
             target = PublishedTarget(spark, os.path.join(root, f"as_of={day.isoformat()}", name), fmt="parquet")
             counts.append((day, name, target.publish(df).rows))
     schema = StructType([StructField("as_of", DateType(), False), StructField("report", StringType(), False),

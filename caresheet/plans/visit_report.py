@@ -34,8 +34,13 @@ VISIT_REPORT_COLUMNS = (
 
 
 def visit_candidates(appointments: DataFrame, registration: DataFrame, csr_terms: DataFrame,
-                     prescriptions: DataFrame, as_of: dt.date) -> DataFrame:
-    """Eligible visits before the phone-day rule, with the patient facts attached."""
+                     prescriptions: DataFrame, as_of: dt.date, first_visits: DataFrame | None = None,
+                     prescription_flags: DataFrame | None = None) -> DataFrame:
+    """Eligible visits before the phone-day rule, with the patient facts attached.
+
+    ``first_visits`` and ``prescription_flags`` may be passed in when they are
+    already materialized; otherwise they are computed from the tables.
+    """
     windowed = appointments.where(
         non_blank("appointment_time_slot")
         & F.col("appointment_status").isin(*VISIT_STATUSES)
@@ -45,16 +50,19 @@ def visit_candidates(appointments: DataFrame, registration: DataFrame, csr_terms
                 .where((F.col("is_nvf_facility") == F.lit(False)) & real_patient_name("patient_name"))
                 .select("patient_id", "gender_name", "mobile_number", "patient_name", "lead_source",
                         "marketing_person_name", F.col("amount").alias("registration_amount"))
-                .join(first_visit_day(appointments), "patient_id", "left")
-                .join(prescription_flag(prescriptions), "patient_id", "left"))
+                .join(first_visits if first_visits is not None else first_visit_day(appointments), "patient_id", "left")
+                .join(prescription_flags if prescription_flags is not None else prescription_flag(prescriptions),
+                      "patient_id", "left"))
     return (windowed.join(patients, "patient_id")
             .withColumn("opd_date", day_of("appointment_date")))
 
 
 def visit_rows(appointments: DataFrame, registration: DataFrame, csr_terms: DataFrame,
-               prescriptions: DataFrame, as_of: dt.date) -> DataFrame:
+               prescriptions: DataFrame, as_of: dt.date, first_visits: DataFrame | None = None,
+               prescription_flags: DataFrame | None = None) -> DataFrame:
     """One visit per raw phone text and day (NULL phones form one group): the latest appointment."""
-    return finish_visits(visit_candidates(appointments, registration, csr_terms, prescriptions, as_of))
+    return finish_visits(visit_candidates(appointments, registration, csr_terms, prescriptions, as_of,
+                                          first_visits, prescription_flags))
 
 
 def finish_visits(candidates: DataFrame) -> DataFrame:

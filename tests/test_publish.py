@@ -68,3 +68,17 @@ def test_cells_with_line_breaks_count_once(spark, scratch):
     result = target.publish(spark.createDataFrame([("a\nb\nc", 1), ("d", 2)], "comments string, n bigint"))
     assert result.rows == 2
     assert sorted(r.comments for r in target.read("comments string, n bigint").collect()) == ["a\nb\nc", "d"]
+
+
+def test_backfill_counts_equal_the_reports_run_on_that_date(spark, sf01, scratch):
+    import datetime as dt
+    from caresheet.plans import event_reports, plan_report, visit_report
+    out = {(r.report): r.rows for r in refresh.report_backfill(spark, sf01, "2025-03-01", "2025-03-01", scratch)
+           .collect()}
+    day = dt.date(2025, 3, 31)
+    assert out == {
+        "plans": plan_report.plan_lifecycle_report(spark, sf01, day).count(),
+        "visits": visit_report.visit_report(spark, sf01, day).count(),
+        "feedback": event_reports.feedback_report(spark, sf01, day).count(),
+        "sessions": event_reports.session_report(spark, sf01, day).count(),
+    }
