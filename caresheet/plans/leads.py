@@ -79,6 +79,22 @@ def lead_sheet_index(spark: SparkSession, source_dir: str) -> DataFrame:
     return index
 
 
+def read_lead_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a lead sheet published as CSV, checking its header row first.
+
+    Every cell is read as text (ids such as ``007`` keep their zeros) and
+    quoted line breaks stay inside their cell. A sheet whose header is not
+    the eleven lead columns fails before any row is read. The sheet must
+    carry its ``row_no`` column, since a folder of CSV parts has no row order.
+    """
+    reader = spark.read.options(header="true", multiLine="true", escape='"', quote='"')
+    columns = reader.csv(path).columns
+    check_sheet_header(columns)
+    schema = StructType([StructField(c, StringType()) for c in columns])
+    sheet = reader.schema(schema).csv(path)
+    return sheet.withColumn("row_no", F.col("row_no").cast("long")) if "row_no" in columns else sheet
+
+
 def _header_frame(spark: SparkSession, columns: list[str]) -> DataFrame:
     return spark.createDataFrame([(i + 1, c) for i, c in enumerate(columns)], "position int, column_name string")
 

@@ -172,3 +172,20 @@ def test_identity_clusters_match_union_find(spark, sf01):
     want = {m: (min(latest[x]["row_no"] for x in ms), len(ms)) for ms in comps.values() for m in ms}
     got = {r.lead_id: (r.cluster_id, r.cluster_size) for r in identity.lead_identity_clusters(spark, sf01).collect()}
     assert got == want
+
+
+def test_read_lead_sheet_checks_header_and_keeps_text(spark, scratch):
+    from caresheet.sources.published import PublishedTarget
+    # A published sheet made up for the test: one id with leading zeros, one comment over two lines.
+    cols = ["row_no"] + list(leads.LEAD_SHEET_COLUMNS)
+    rows = [tuple(["2", "007", "A", None, None, None, "1", None, None, None, "line one\nline two", None]),
+            tuple(["3", "8", "B", None, None, None, "2", None, None, None, None, None])]
+    target = PublishedTarget(spark, os.path.join(scratch, "sheet"))
+    target.publish(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in cols)))
+    sheet = leads.read_lead_sheet(spark, target.current())
+    got = sorted((r.row_no, r.lead_id, r.comments) for r in sheet.collect())
+    assert got == [(2, "007", "line one\nline two"), (3, "8", None)]
+    bad = os.path.join(scratch, "bad")
+    spark.createDataFrame([("1", "x")], "lead_id string, name string").write.option("header", True).csv(bad)
+    with pytest.raises(ValueError):
+        leads.read_lead_sheet(spark, bad)
