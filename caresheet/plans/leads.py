@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from caresheet.functions.text import non_blank, sheet_key, strip_unicode, ten_digit_phone, trimmed_int
-from caresheet.sources.tables import LEAD_SHEET_COLUMNS, ClinicTables, as_date, table_path
+from caresheet.sources.tables import LEAD_SHEET_COLUMNS, ClinicTables, table_path
 
 #: The CRM's lead stages that the sync reads.
 LEAD_STAGES = range(1, 25)

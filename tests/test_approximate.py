@@ -4,7 +4,6 @@ import collections
 import math
 import os
 
-import duckdb
 import pyarrow.parquet as pq
 
 from caresheet.plans import approximate, plan_report
@@ -59,4 +58,3 @@ def test_sample_is_reproducible_and_stratified(spark, sf01):
     kept = collections.Counter(r["hosp_name"] for r in table if r["_id"] in a)
     for hosp, n in per.items():
         assert abs(kept[hosp] - n * 0.05) <= 3 * math.sqrt(n * 0.05 * 0.95) + 1
-    assert duckdb is not None

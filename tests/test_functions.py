@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from caresheet.functions.casts import digits_to_bigint, money_to_bigint
 from caresheet.functions.cells import as_text_cell, day_first, protected_digits, typed_cell
@@ -67,4 +66,3 @@ def test_all_text_cells_keep_inf(spark):
 def test_double_cells_drop_nan_and_infinity(spark):
     df = spark.createDataFrame([(float("nan"),), (float("inf"),), (1.5,)], "x double")
     assert [r[0] for r in df.select(typed_cell("x", df.schema["x"].dataType)).collect()] == [None, None, 1.5]
-    assert F is not None

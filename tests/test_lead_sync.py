@@ -1,7 +1,5 @@
 """Lead sheet sync: update known ids in place, append new ones after the last row, prune removed ones."""
 
-import os
-
 from caresheet.plans import lead_sync
 from tests.builder import write_tables
 
@@ -52,4 +50,3 @@ def test_row_numbers_are_consecutive_across_partitions(spark):
     df = spark.range(0, 1000, numPartitions=7).selectExpr("CAST(id * 7919 % 1000 AS BIGINT) AS k")
     got = sorted((r.k, r.row_no) for r in lead_sync.number_rows(spark, df, ["k"], 10).collect())
     assert got == [(k, k + 10) for k in range(1000)]
-    assert os is not None
