@@ -6,8 +6,8 @@ marker is written, and a batch that already has a marker is skipped on
 replay. Readers see the committed attempts only.
 
 Two layouts are offered: an append log (every committed batch adds rows) and
-a keyed table (each committed batch is a full new version of the table,
-obtained by merging the batch's changed keys into the previous version).
+a keyed table (each committed batch adds the rows whose key changed, with a
+periodic compacted full version; readers keep the latest row per key).
 """
 
 from __future__ import annotations
@@ -94,33 +94,59 @@ class AppendLog(BatchTable):
 
 
 class KeyedTable(BatchTable):
-    """A table keyed by ``keys`` whose every committed batch is a complete version."""
+    """A table keyed by ``keys``, kept as a log of changed rows with periodic compaction.
+
+    Each committed batch is either a *delta* (the rows whose key changed in
+    that micro-batch) or a *full* version of the table. Writing a micro-batch
+    costs its own size, not the table's; every ``compact_every`` batches the
+    latest rows per key are written as a full version, so a reader combines
+    one full version with at most ``compact_every - 1`` deltas and keeps, per
+    key, the row of the latest batch. Keys compare NULL-safely.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], compact_every: int = 20):
         super().__init__(spark, path)
         self.keys = keys
+        self.compact_every = compact_every
+
+    def _parts(self) -> list[tuple[int, str, bool]]:
+        """(batch, attempt path, is_full) of the committed batches a reader needs."""
+        parts = [(b, f"{self.path}/attempts/{a}", "-full-" in a) for b, a in self.committed()]
+        fulls = [i for i, (_, _, full) in enumerate(parts) if full]
+        return parts[fulls[-1]:] if fulls else parts
 
     def read(self, schema) -> DataFrame:
-        paths = self.attempt_paths()
-        if not paths:
+        parts = self._parts()
+        if not parts:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(paths[-1])
-
-    def merge(self, changes: DataFrame, batch_id: int, deletes: DataFrame | None = None) -> bool:
-        """New version = previous rows whose key is neither changed nor deleted, plus ``changes``.
-
-        Keys compare NULL-safely, so a NULL hospital or phone is one key.
-        """
+        if len(parts) == 1 and parts[0][2]:
+            return self.spark.read.schema(schema).parquet(parts[0][1])
+        frames = [self.spark.read.schema(schema).parquet(path).withColumn("_batch", F.lit(batch))
+                  for batch, path, _ in parts]
+        stacked = frames[0]
+        for frame in frames[1:]:
+            stacked = stacked.unionByName(frame)
+        values = [c for c in schema.fieldNames() if c not in self.keys]
+        latest = stacked.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
+        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*schema.fieldNames())
+
+    def merge(self, changes: DataFrame, batch_id: int) -> bool:
+        """Commit the rows whose key changed in batch ``batch_id`` (skipped if already committed)."""
         if self.is_committed(batch_id):
             return False
+        deltas = [p for p in self._parts() if not p[2]]
+        if len(deltas) + 1 < self.compact_every:
+            return self._write(changes, batch_id, "delta")
         previous = self.read(changes.schema)
-        gone = changes.select(*self.keys)
-        if deletes is not None:
-            gone = gone.unionByName(deletes.select(*self.keys))
-        gone = gone.distinct()
-        cond = [previous[k].eqNullSafe(gone[k]) for k in self.keys]
-        kept = previous.join(gone, cond, "left_anti")
-        return self.write(kept.unionByName(changes), batch_id)
+        cond = [previous[k].eqNullSafe(changes[k]) for k in self.keys]
+        kept = previous.join(changes.select(*self.keys), cond, "left_anti")
+        return self._write(kept.unionByName(changes), batch_id, "full")
+
+    def _write(self, df: DataFrame, batch_id: int, kind: str) -> bool:
+        attempt = f"{_batch_name(batch_id)}-{kind}-{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(f"{self.path}/attempts/{attempt}")
+        self._fs().touch(f"_commits/{_batch_name(batch_id)}.{attempt}")
+        return True
 
 
 def file_order_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -3,7 +3,8 @@
 Each job reads a table as a stream of its files in arrival order, keeps its
 running state in Spark's state store (RocksDB, so state larger than memory
 spills to local disk and is checkpointed with the query), and writes changed
-keys with ``foreachBatch`` into a table that commits each micro-batch once.
+keys with ``foreachBatch`` into a table that commits each micro-batch once;
+a micro-batch writes only its changed keys, with periodic compaction.
 Progress and state live in the query's checkpoint folder, so a stopped job
 resumes where it stopped without losing or double counting rows.
 

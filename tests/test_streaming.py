@@ -63,3 +63,15 @@ def test_replayed_batch_is_skipped(spark, scratch):
     df = spark.createDataFrame([(1,)], "n int")
     assert log.write(df, 0) and not log.write(df, 0)
     assert log.read("n int").count() == 1
+
+
+def test_keyed_table_compacts_and_keeps_latest_rows(spark, scratch):
+    table = KeyedTable(spark, os.path.join(scratch, "keyed"), ["k"], compact_every=3)
+    schema = "k string, v int"
+    for batch, rows in enumerate([[("a", 1), (None, 1)], [("a", 2)], [("b", 1)], [(None, 5)], [("c", 1)]]):
+        assert table.merge(spark.createDataFrame(rows, schema), batch)
+    assert not table.merge(spark.createDataFrame([("a", 9)], schema), 4)
+    got = sorted(((r.k or ""), r.v) for r in table.read(spark.createDataFrame([], schema).schema).collect())
+    assert got == [("", 5), ("a", 2), ("b", 1), ("c", 1)]
+    kinds = [attempt.split("-")[1] for _, attempt in table.committed()]
+    assert kinds == ["delta", "delta", "full", "delta", "delta"]
