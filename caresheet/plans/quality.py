@@ -32,10 +32,33 @@ def _checks(table: str, df: DataFrame, checks: dict[str, Column]) -> DataFrame:
         F.lit(table).alias("table_name"), "check", F.col("failing").cast("long"))
 
 
+def repeat_summary(df: DataFrame) -> DataFrame:
+    """One row: ``rows``, ``distinct_rows`` and ``repeated_groups`` (distinct rows seen more than once).
+
+    Exact, without shuffling whole rows: rows are first counted per 64-bit
+    hash of all columns, so only hashes and counts cross the network. A row
+    whose hash occurs once is certainly unique. Only rows whose hash occurs
+    more than once (true repeats, plus any hash collisions) are grouped by
+    their full contents.
+    """
+    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
+    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("n"))
+    shared = per_hash.where(F.col("n") > 1).select("_h")
+    groups = (hashed.join(shared, "_h", "left_semi").groupBy(*df.columns)
+              .agg(F.count(F.lit(1)).alias("k")))
+    zero = F.lit(0).cast("long")
+    by_hash = per_hash.agg(F.coalesce(F.sum("n"), zero).alias("rows"),
+                           F.count(F.when(F.col("n") == 1, 1)).alias("distinct_rows"),
+                           zero.alias("repeated_groups"))
+    by_row = groups.agg(zero.alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
+                        F.count(F.when(F.col("k") > 1, 1)).alias("repeated_groups"))
+    return by_hash.unionByName(by_row).agg(*[F.sum(c).cast("long").alias(c)
+                                             for c in ("rows", "distinct_rows", "repeated_groups")])
+
+
 def repeated_row_count(df: DataFrame) -> DataFrame:
     """Rows that are exact copies of an earlier row: a row seen k times adds k - 1."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("k"))
-            .agg(F.coalesce(F.sum(F.col("k") - 1), F.lit(0)).cast("long").alias("failing")))
+    return repeat_summary(df).select((F.col("rows") - F.col("distinct_rows")).alias("failing"))
 
 
 def _registered_flag(df: DataFrame, registration: DataFrame, key: str = "patient_id") -> DataFrame:
@@ -205,14 +228,8 @@ REPEAT_TABLES = tuple(SCHEMAS)
 def duplicate_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact repeated rows per table: all rows, distinct rows and groups occurring more than once."""
     t = ClinicTables(spark, source_dir)
-    parts = []
-    for name in REPEAT_TABLES:
-        df = t[name]
-        grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("k"))
-        parts.append(grouped.agg(F.coalesce(F.sum("k"), F.lit(0)).cast("long").alias("rows"),
-                                 F.count(F.lit(1)).alias("distinct_rows"),
-                                 _count_if(F.col("k") > 1).alias("repeated_groups"))
-                     .select(F.lit(name).alias("table_name"), "rows", "distinct_rows", "repeated_groups"))
+    parts = [repeat_summary(t[name]).select(F.lit(name).alias("table_name"), "rows", "distinct_rows",
+                                            "repeated_groups") for name in REPEAT_TABLES]
     result = parts[0]
     for df in parts[1:]:
         result = result.unionByName(df)

@@ -66,3 +66,13 @@ def test_all_text_cells_keep_inf(spark):
 def test_double_cells_drop_nan_and_infinity(spark):
     df = spark.createDataFrame([(float("nan"),), (float("inf"),), (1.5,)], "x double")
     assert [r[0] for r in df.select(typed_cell("x", df.schema["x"].dataType)).collect()] == [None, None, 1.5]
+
+
+def test_repeat_summary_is_exact_with_nulls_and_swapped_values(spark):
+    from caresheet.plans.quality import repeat_summary
+    # Rows made up for the test: repeats, NULLs in either column, and values swapped between columns.
+    rows = [("a", "b"), ("a", "b"), ("b", "a"), (None, "x"), ("x", None), (None, "x"), (None, None), (None, None),
+            ("c", "d")]
+    df = spark.createDataFrame(rows, "p string, q string")
+    got = repeat_summary(df).first()
+    assert (got.rows, got.distinct_rows, got.repeated_groups) == (9, 6, 3)
