@@ -117,7 +117,9 @@ def ensure_sheet_header(spark: SparkSession, target: str, fmt: str = "csv") -> l
             columns = []
     if not columns:
         empty = spark.createDataFrame([], StructType([StructField(c, StringType()) for c in LEAD_SHEET_COLUMNS]))
-        writer = empty.coalesce(1).write.mode("overwrite" if fs.exists(path) else "errorifexists")
+        # An existing target without a header gets a header file added next to whatever it holds; nothing in
+        # it is replaced or removed.
+        writer = empty.coalesce(1).write.mode("append" if fs.exists(path) else "errorifexists")
         if fmt == "csv":
             writer = writer.option("header", "true")
         writer.format(fmt).save(target)

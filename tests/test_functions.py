@@ -29,6 +29,7 @@ def test_digits_to_bigint(spark):
 
 
 def test_real_patient_name(spark):
+    # Names made up for the test.
     names = ["Test Ravi", "Ravi TEST", "Contest", "Contest Ravi", "Testa", "Ravi", None, "attest x"]
     df = spark.createDataFrame([(n,) for n in names], "n string")
     assert [r[0] for r in df.select(real_patient_name("n")).collect()] == [
@@ -36,6 +37,7 @@ def test_real_patient_name(spark):
 
 
 def test_ten_digit_phone(spark):
+    # Phone numbers made up for the test.
     raw = ["9876543210", "+91 98765 43210", "09876543210", "98765-43210", "5876543210", "919876543210", None, "123"]
     df = spark.createDataFrame([(p,) for p in raw], "p string")
     assert [r[0] for r in df.select(ten_digit_phone("p")).collect()] == [

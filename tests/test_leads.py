@@ -189,3 +189,12 @@ def test_read_lead_sheet_checks_header_and_keeps_text(spark, scratch):
     spark.createDataFrame([("1", "x")], "lead_id string, name string").write.option("header", True).csv(bad)
     with pytest.raises(ValueError):
         leads.read_lead_sheet(spark, bad)
+
+
+def test_sheet_init_on_an_empty_folder_adds_only_a_header(spark, scratch):
+    target = os.path.join(scratch, "empty_sheet")
+    os.makedirs(target)
+    existing = os.path.join(target, "part-empty.csv")
+    open(existing, "w").close()
+    header = [c for _, c in (tuple(r) for r in leads.lead_sheet_init(spark, "", target).collect())]
+    assert header == list(leads.LEAD_SHEET_COLUMNS) and os.path.exists(existing)
