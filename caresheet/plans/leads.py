@@ -258,16 +258,22 @@ def lead_key_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def key_inventory(responses: DataFrame) -> DataFrame:
-    records = unnest_responses(responses)
-    keys = records.select("request_id", "position", "stage_id", "fields",
-                          F.posexplode(F.json_object_keys("element")).alias("key_pos", "key_name"))
-    per_record = (keys.groupBy("request_id", "position", "stage_id", "key_name")
-                  .agg(F.min("key_pos").alias("key_pos"),
-                       F.max(F.element_at("fields", F.col("key_name")).isNull().cast("int")).alias("is_null")))
+    """Per top-level key: records having it, records where it is null, first position, stages.
+
+    A key repeated inside one record counts once, at its first position; that
+    is resolved inside each row with array functions, so the only shuffle is
+    the final per-key aggregation, combined on the map side.
+    """
+    records = unnest_responses(responses).withColumn("_keys", F.json_object_keys("element"))
+    keys = records.select("stage_id", "fields", "_keys",
+                          F.explode(F.array_distinct("_keys")).alias("key_name"))
+    per_record = keys.select(
+        "key_name", "stage_id",
+        F.array_position(F.col("_keys"), F.col("key_name")).cast("int").alias("position"),
+        F.element_at("fields", F.col("key_name")).isNull().cast("int").alias("is_null"))
     return (per_record.groupBy("key_name")
             .agg(F.count(F.lit(1)).alias("records"), F.sum("is_null").cast("long").alias("null_records"),
-                 (F.min("key_pos") + 1).cast("int").alias("first_position"),
-                 F.countDistinct("stage_id").alias("stages")))
+                 F.min("position").alias("first_position"), F.countDistinct("stage_id").alias("stages")))
 
 
 def lead_key_inventory(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,16 +11,6 @@ from caresheet.streaming import feeds
 from tests.oracle import spark_rows
 
 
-def _split(source, folder, parts):
-    """Copy a table into ``parts`` files in row order, the way a feed lands them."""
-    os.makedirs(folder)
-    table = pq.read_table(source)
-    step = -(-table.num_rows // parts)
-    for i in range(parts):
-        pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
-    return table
-
-
 def _run_in_two_stops(spark, start, feed, parts_dir, source, out, ckpt, parts=4):
     table = pq.read_table(source)
     step = -(-table.num_rows // parts)
