@@ -75,16 +75,22 @@ def episodes(plans: DataFrame) -> DataFrame:
     """Continuous care episodes: a plan starting more than the grace period after all earlier cover opens a new one.
 
     A plan's episode break depends only on the greatest due date of the plans
-    before it (that maximum always belongs to the current episode), so one
-    running window and a running sum number the episodes.
+    before it (that maximum always belongs to the current episode). A plan
+    after another on the same day never breaks (the earlier one's due date is
+    not before their shared start), so breaks are decided per patient and day:
+    the running windows run over one row per patient and day, bounded by the
+    calendar, and the episode number is joined back to the plans.
     """
     valid = valid_plans(plans).select("patient_id", "_id", "enrollment_date", "due_date")
-    order = Window.partitionBy("patient_id").orderBy("enrollment_date", "_id")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    flagged = valid.withColumn("_cover_end", F.max("due_date").over(before)).withColumn(
-        "_opens", F.when(F.col("_cover_end").isNull()
-                         | (F.col("enrollment_date") > F.date_add(F.col("_cover_end"), GRACE_DAYS)), 1).otherwise(0))
-    numbered = flagged.withColumn("episode_no", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    days = valid.groupBy("patient_id", "enrollment_date").agg(F.max("due_date").alias("_day_due"))
+    order = Window.partitionBy("patient_id").orderBy("enrollment_date")
+    days = (days.withColumn("_cover_end", F.max("_day_due").over(order.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("_opens", F.when(F.col("_cover_end").isNull()
+                                         | (F.col("enrollment_date") > F.date_add(F.col("_cover_end"), GRACE_DAYS)),
+                                         1).otherwise(0))
+            .withColumn("episode_no", F.sum("_opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .select("patient_id", "enrollment_date", "episode_no"))
+    numbered = valid.join(days, ["patient_id", "enrollment_date"])
     return (numbered.groupBy("patient_id", F.col("episode_no").cast("int").alias("episode_no"))
             .agg(F.min("enrollment_date").alias("start_date"), F.max("due_date").alias("end_date"),
                  F.count(F.lit(1)).alias("plans")))

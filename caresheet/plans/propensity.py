@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from caresheet.functions.dates import day_of
 from caresheet.functions.labels import GRACE_DAYS
 from caresheet.functions.text import non_blank
+from caresheet.operators.sequences import earlier_days, next_later_day, previous_rows
 from caresheet.sources.tables import ClinicTables
 
 #: Plans due within this many days after the report date are scored.
@@ -83,12 +84,10 @@ PLAN_FEATURES = ["plan_days", "amount", "prior_plans", "prior_renewed_share", "p
 
 
 def renewal_labels(plans: DataFrame) -> DataFrame:
-    """Each dated plan with label 1 when the patient starts a later plan by due date + 45 days."""
-    dated = plans.where(F.col("enrollment_date").isNotNull() & F.col("due_date").isNotNull())
-    later = Window.partitionBy("patient_id").orderBy(_epoch_day("enrollment_date")).rangeBetween(
-        1, Window.unboundedFollowing)
-    nxt = F.min("enrollment_date").over(later)
-    return dated.withColumn("next_enrolment", nxt).withColumn(
+    """Each dated plan with label 1 when the patient starts a later plan (any plan) by due date + 45 days."""
+    with_next = next_later_day(plans, "patient_id", "enrollment_date", "next_enrolment")
+    dated = with_next.where(F.col("enrollment_date").isNotNull() & F.col("due_date").isNotNull())
+    return dated.withColumn(
         "label", F.coalesce((F.col("next_enrolment") <= F.date_add("due_date", GRACE_DAYS)).cast("int"), F.lit(0)))
 
 
@@ -117,16 +116,15 @@ def plan_features(t: ClinicTables, plans: DataFrame, cutoff: dt.date) -> DataFra
     Plan history (earlier plans, the previous due date) comes from the whole
     plan table, so a plan's features do not depend on which plans are scored.
     """
-    order = Window.partitionBy("patient_id").orderBy("enrollment_date", "_id")
-    earlier = (Window.partitionBy("patient_id").orderBy(_epoch_day("enrollment_date"))
-               .rangeBetween(Window.unboundedPreceding, -1))
     # A plan enrolled on an earlier day has its outcome settled by this plan's enrolment, so its label
     # is a known fact here; plans of the same day are left out, their outcome is still open.
-    history = (renewal_labels(t.plans)
-               .withColumn("prior_plans", F.coalesce(F.count(F.lit(1)).over(earlier), F.lit(0)))
+    labelled = earlier_days(renewal_labels(t.plans), "patient_id", "enrollment_date", {
+        "prior_plans": (F.count(F.lit(1)), F.sum), "prior_renewed": (F.sum("label"), F.sum)})
+    history = (previous_rows(labelled, "patient_id", "enrollment_date", "_id", "due_date")
+               .withColumn("prior_plans", F.coalesce("prior_plans", F.lit(0)))
                .withColumn("prior_renewed_share",
-                           (F.coalesce(F.sum("label").over(earlier), F.lit(0)) + 1) / (F.col("prior_plans") + 2))
-            .withColumn("prev_due", F.lag("due_date").over(order))
+                           (F.coalesce(F.col("prior_renewed"), F.lit(0)) + 1) / (F.col("prior_plans") + 2))
+            .withColumn("prev_due", F.col("prev_due_date"))
             .withColumn("prev_gap_days", F.coalesce(F.datediff("enrollment_date", "prev_due"), F.lit(0)))
             .withColumn("first_plan", F.col("prev_due").isNull().cast("int"))
             .withColumn("plan_days", F.datediff("due_date", "enrollment_date"))

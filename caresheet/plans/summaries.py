@@ -6,14 +6,13 @@ either a report or a windowed table; none gathers a group in one task.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caresheet.functions.dates import day_of, day_window, month_of, month_start, timestamp_day_window
 from caresheet.functions.labels import GRACE_DAYS, LATE_RENEWAL, NEW_PLAN, RENEWAL, REVIVAL, INACTIVE
 from caresheet.functions.text import non_blank
+from caresheet.operators.sequences import next_later_day
 from caresheet.plans.event_reports import feedback_rows, session_rows
 from caresheet.plans.lookups import first_visit_day
 from caresheet.plans.plan_report import PLAN_HISTORY_MONTHS, lifecycle_report
@@ -48,21 +47,12 @@ def renewal_outcome_by_hospital(spark: SparkSession, source_dir: str, as_of=None
     """Outcome of every plan that fell due in the 24-month window, per due month and hospital.
 
     The next plan of a plan is the patient's earliest enrolment on a later day
-    (any plan in all history). It is found with one window over each patient's
-    plans, ordered by enrolment day, whose frame starts on the next day.
+    (any plan in all history), found over one row per patient and day.
     """
-    from pyspark.sql import Window
     t = ClinicTables(spark, source_dir)
     day = t.report_date(as_of)
-    epoch_day = F.datediff(F.col("enrollment_date"), F.lit(dt.date(1970, 1, 1)))
-    later = (Window.partitionBy("patient_id").orderBy(epoch_day)
-             .rangeBetween(1, Window.unboundedFollowing))
     plans = t.plans.select("patient_id", "enrollment_date", "due_date", "hosp_id")
-    dated = (plans.where(F.col("enrollment_date").isNotNull())
-             .withColumn("next_enrolment", F.min("enrollment_date").over(later)))
-    undated = plans.where(F.col("enrollment_date").isNull()).withColumn("next_enrolment",
-                                                                         F.lit(None).cast("date"))
-    due = dated.unionByName(undated).where(
+    due = next_later_day(plans, "patient_id", "enrollment_date", "next_enrolment").where(
         F.col("due_date").isNotNull()
         & (F.col("due_date") >= F.lit(month_start(day, PLAN_HISTORY_MONTHS))) & (F.col("due_date") < F.lit(day)))
     nxt, due_c = F.col("next_enrolment"), F.col("due_date")

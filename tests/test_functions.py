@@ -78,3 +78,17 @@ def test_repeat_summary_is_exact_with_nulls_and_swapped_values(spark):
     df = spark.createDataFrame(rows, "p string, q string")
     got = repeat_summary(df).first()
     assert (got.rows, got.distinct_rows, got.repeated_groups) == (9, 6, 3)
+
+
+def test_previous_rows_orders_within_and_across_days(spark):
+    import datetime as dt
+    from caresheet.operators.sequences import previous_rows
+    d = dt.date
+    # Plans made up for the test: two on one day, then one on a later day; a second patient has one plan.
+    rows = [(1, "b", d(2024, 1, 1), d(2024, 2, 1)), (1, "a", d(2024, 1, 1), None), (1, "c", d(2024, 3, 1), None),
+            (2, "z", d(2024, 1, 5), d(2024, 2, 5))]
+    df = spark.createDataFrame(rows, "patient_id bigint, _id string, enrollment_date date, due_date date")
+    out = {r._id: (r.prev_enrollment_date, r.prev_due_date, r.enrollment_date_rank)
+           for r in previous_rows(df, "patient_id", "enrollment_date", "_id", "due_date").collect()}
+    assert out == {"a": (None, None, 2), "b": (d(2024, 1, 1), None, 2), "c": (d(2024, 1, 1), d(2024, 2, 1), 3),
+                   "z": (None, None, 1)}
