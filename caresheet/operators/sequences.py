@@ -23,16 +23,17 @@ def previous_rows(df: DataFrame, key: str, day: str, tiebreak: str, value: str)
     Rows with a NULL day are dropped.
     """
     dated = df.where(F.col(day).isNotNull())
-    days = (dated.groupBy(key, day)
+    within = Window.partitionBy(key, day).orderBy(tiebreak)
+    rows = (dated.withColumn("_prev_same_day", F.lag(value).over(within))
+            .withColumn("_first_of_day", F.row_number().over(within) == 1))
+    # The day rows come from the rows already partitioned by (key, day), so they need no shuffle of their own.
+    days = (rows.groupBy(key, day)
             .agg(F.count(F.lit(1)).alias("_day_rows"), F.max_by(F.col(value), F.col(tiebreak)).alias("_day_last")))
     by_day = Window.partitionBy(key).orderBy(day)
     days = (days.withColumn(f"{day}_rank", F.sum("_day_rows").over(by_day))
             .withColumn("_prev_day", F.lag(day).over(by_day))
             .withColumn("_prev_day_last", F.lag("_day_last").over(by_day))
             .select(key, day, f"{day}_rank", "_prev_day", "_prev_day_last"))
-    within = Window.partitionBy(key, day).orderBy(tiebreak)
-    rows = (dated.withColumn("_prev_same_day", F.lag(value).over(within))
-            .withColumn("_first_of_day", F.row_number().over(within) == 1))
     first = F.col("_first_of_day")
     return (rows.join(days, [key, day])
             .withColumn(f"prev_{day}", F.when(first, F.col("_prev_day")).otherwise(F.col(day)))
