@@ -8,11 +8,14 @@ disappeared are deleted. When nothing changed, no new version is written, so
 a rerun over unchanged input changes nothing.
 
 Versions are committed like micro-batches (see :mod:`caresheet.sources.batches`):
-a failed run leaves the previous version current.
+a failed run leaves the previous version current. A version holds only the
+keys it changes, so a run writes in proportion to what changed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,39 +43,80 @@ def _changed_keys(new_prints: DataFrame, old_prints: DataFrame, keys: list[str])
 
 
 class MaintainedTable:
-    """A keyed table whose versions are committed one after another."""
+    """A keyed table maintained by versions that hold only the keys they change.
+
+    The first version is full. Each later version is a delta: the recomputed
+    rows of its changed keys (``rows/``) and the list of those keys
+    (``keys/``), so a key that disappeared is a key listed without rows. A
+    reader takes every key's rows from the latest version that touched it.
+    Every ``compact_every`` versions the current table is written as a new
+    full version, so a reader combines one full version with a bounded number
+    of deltas.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], compact_every: int = 10):
         self.spark = spark
         self.log = BatchTable(spark, path)
         self.keys = keys
+        self.compact_every = compact_every
+
+    def _parts(self) -> list[tuple[int, str, bool]]:
+        parts = [(b, f"{self.log.path}/attempts/{a}", "-full-" in a) for b, a in self.log.committed()]
+        fulls = [i for i, (_, _, full) in enumerate(parts) if full]
+        return parts[fulls[-1]:] if fulls else []
 
     def current(self) -> DataFrame | None:
-        paths = self.log.attempt_paths()
-        return self.spark.read.parquet(paths[-1]) if paths else None
+        parts = self._parts()
+        if not parts:
+            return None
+        if len(parts) == 1:
+            return self.spark.read.parquet(f"{parts[0][1]}/rows")
+        rows, touched = None, None
+        for batch, path, full in parts:
+            r = self.spark.read.parquet(f"{path}/rows").withColumn("_version", F.lit(batch))
+            k = (r.select(*self.keys) if full else self.spark.read.parquet(f"{path}/keys")).withColumn(
+                "_version", F.lit(batch))
+            rows = r if rows is None else rows.unionByName(r)
+            touched = k if touched is None else touched.unionByName(k)
+        latest = touched.groupBy(*self.keys).agg(F.max("_version").alias("_latest"))
+        latest = latest.select(*[F.col(k).alias(f"_l_{k}") for k in self.keys], "_latest")
+        cond = [F.col(k).eqNullSafe(F.col(f"_l_{k}")) for k in self.keys] + [F.col("_version") == F.col("_latest")]
+        return rows.join(latest, cond).drop("_version", "_latest", *[f"_l_{k}" for k in self.keys])
+
+    def _write(self, version: int, kind: str, rows: DataFrame, keys: DataFrame | None = None) -> None:
+        attempt = f"{version:012d}-{kind}-{uuid.uuid4().hex[:12]}"
+        base = f"{self.log.path}/attempts/{attempt}"
+        rows.write.mode("errorifexists").parquet(f"{base}/rows")
+        if keys is not None:
+            keys.write.mode("errorifexists").parquet(f"{base}/keys")
+        self.log._fs().touch(f"_commits/{version:012d}.{attempt}")
 
     def apply(self, prints: DataFrame, recompute) -> DataFrame:
         """Replace the rows of keys whose fingerprint changed; returns the table after the run.
 
         ``prints`` holds (keys..., _fingerprint) for the current input;
         ``recompute(changed_keys)`` returns the new rows (with fingerprints) of
-        those keys.
+        those keys, or of all keys when ``changed_keys`` is None.
         """
         current = self.current()
         if current is None:
-            rows = recompute(None)
-            version = 0
-        else:
-            old_prints = current.select(*self.keys, FINGERPRINT).dropDuplicates(self.keys)
-            changed = _changed_keys(prints, old_prints, self.keys).persist()
+            self._write(0, "full", recompute(None))
+            return self.current()
+        old_prints = current.select(*self.keys, FINGERPRINT).dropDuplicates(self.keys)
+        changed = _changed_keys(prints, old_prints, self.keys).persist()
+        try:
             if changed.isEmpty():
-                changed.unpersist()
                 return current
-            cond = [current[k].eqNullSafe(changed[k]) for k in self.keys]
-            kept = current.join(changed, cond, "left_anti")
-            rows = kept.unionByName(recompute(changed))
             version = self.log.committed()[-1][0] + 1
-        self.log.write(rows, version)
+            deltas = len(self._parts()) - 1
+            if deltas + 1 < self.compact_every:
+                self._write(version, "delta", recompute(changed), changed)
+            else:
+                cond = [current[k].eqNullSafe(changed[k]) for k in self.keys]
+                kept = current.join(changed, cond, "left_anti")
+                self._write(version, "full", kept.unionByName(recompute(changed)))
+        finally:
+            changed.unpersist()
         return self.current()
 
 

@@ -55,5 +55,29 @@ def test_merges_follow_changing_snapshots(spark, sf01, scratch):
         assert spark_rows(got) == spark_rows(visit_report.visit_report(spark, source))
     plan_versions = incremental.MaintainedTable(spark, plans_at, ["patient_id"]).log.committed()
     visit_versions = incremental.MaintainedTable(spark, visits_at, incremental.VISIT_KEYS).log.committed()
-    # v1, v2, (unchanged rerun: no version), v1 again
-    assert len(plan_versions) == 3 and len(visit_versions) == 3
+    # v1 in full, then v2 and v1 again as deltas; the unchanged rerun writes no version
+    for versions in (plan_versions, visit_versions):
+        assert [attempt.split("-")[1] for _, attempt in versions] == ["full", "delta", "delta"]
+
+
+def test_maintained_table_deletes_keys_and_compacts(spark, scratch):
+    from pyspark.sql import functions as F
+    table = incremental.MaintainedTable(spark, os.path.join(scratch, "t"), ["k"], compact_every=2)
+
+    def run(rows):
+        df = spark.createDataFrame(rows, "k string, v int")
+        prints = df.groupBy("k").agg(incremental.fingerprint(["v"]).alias(incremental.FINGERPRINT))
+
+        def recompute(changed):
+            src = incremental._semi(df, changed, ["k"])
+            p = prints.select(F.col("k").alias("_pk"), incremental.FINGERPRINT)
+            return src.join(p, F.col("k").eqNullSafe(F.col("_pk"))).drop("_pk")
+        return sorted(((r.k or ""), r.v) for r in table.apply(prints, recompute).drop(incremental.FINGERPRINT)
+                      .collect())
+
+    assert run([("a", 1), ("b", 1), (None, 1)]) == [("", 1), ("a", 1), ("b", 1)]
+    assert run([("a", 2), (None, 1)]) == [("", 1), ("a", 2)]
+    assert run([("a", 2), (None, 3), ("c", 1)]) == [("", 3), ("a", 2), ("c", 1)]
+    assert run([("a", 2), (None, 3), ("c", 1)]) == [("", 3), ("a", 2), ("c", 1)]
+    kinds = [attempt.split("-")[1] for _, attempt in table.log.committed()]
+    assert kinds == ["full", "delta", "full"]
