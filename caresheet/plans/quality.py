@@ -32,28 +32,29 @@ def _checks(table: str, df: DataFrame, checks: dict[str, Column]) -> DataFrame:
         F.lit(table).alias("table_name"), "check", F.col("failing").cast("long"))
 
 
+def row_digest(df: DataFrame) -> list[Column]:
+    """Two independent 64-bit hashes of a whole row, NULL-aware, as a 128-bit row identity.
+
+    Every column enters with its NULL flag, so rows that differ only in which
+    column is NULL hash apart. Two rows collide only if both hashes collide
+    (about n^2 / 2^129 for n distinct rows: 10^-17 at 10^11 rows).
+    """
+    fields = [part for c in df.columns for part in (F.col(c).isNull(), F.col(c))]
+    row = F.struct(*fields)
+    return [F.xxhash64(F.lit(1), row).alias("_h1"), F.xxhash64(F.lit(2), row).alias("_h2")]
+
+
 def repeat_summary(df: DataFrame) -> DataFrame:
     """One row: ``rows``, ``distinct_rows`` and ``repeated_groups`` (distinct rows seen more than once).
 
-    Exact, without shuffling whole rows: rows are first counted per 64-bit
-    hash of all columns, so only hashes and counts cross the network. A row
-    whose hash occurs once is certainly unique. Only rows whose hash occurs
-    more than once (true repeats, plus any hash collisions) are grouped by
-    their full contents.
+    Rows are counted per 128-bit row digest in one aggregation, combined on
+    the map side, so only digests and counts cross the network, never whole
+    rows (JSON bodies, long comments).
     """
-    hashed = df.withColumn("_h", F.xxhash64(*[F.col(c) for c in df.columns]))
-    per_hash = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("n"))
-    shared = per_hash.where(F.col("n") > 1).select("_h")
-    groups = (hashed.join(shared, "_h", "left_semi").groupBy(*df.columns)
-              .agg(F.count(F.lit(1)).alias("k")))
-    zero = F.lit(0).cast("long")
-    by_hash = per_hash.agg(F.coalesce(F.sum("n"), zero).alias("rows"),
-                           F.count(F.when(F.col("n") == 1, 1)).alias("distinct_rows"),
-                           zero.alias("repeated_groups"))
-    by_row = groups.agg(zero.alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
-                        F.count(F.when(F.col("k") > 1, 1)).alias("repeated_groups"))
-    return by_hash.unionByName(by_row).agg(*[F.sum(c).cast("long").alias(c)
-                                             for c in ("rows", "distinct_rows", "repeated_groups")])
+    per_row = df.select(*row_digest(df)).groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("k"))
+    return per_row.agg(F.coalesce(F.sum("k"), F.lit(0)).cast("long").alias("rows"),
+                       F.count(F.lit(1)).alias("distinct_rows"),
+                       F.count(F.when(F.col("k") > 1, 1)).alias("repeated_groups"))
 
 
 def repeated_row_count(df: DataFrame) -> DataFrame:
