@@ -104,6 +104,10 @@ def schema_mismatches(actual: StructType, declared: StructType) -> list[str]:
     return problems
 
 
+#: Session setting that fixes the report date of jobs not given one.
+REPORT_DATE_SETTING = "caresheet.report.as_of"
+
+
 class ClinicTables:
     """Lazily read, typed DataFrames of one landed snapshot.
 
@@ -148,10 +152,18 @@ class ClinicTables:
         return row["last"].date()
 
     def report_date(self, as_of: dt.date | str | None) -> dt.date:
-        """The explicit report date if given, else the snapshot's own date."""
-        if as_of is None:
-            return self.snapshot_date
-        return as_date(as_of)
+        """The report date: ``as_of`` if given, else the session's ``caresheet.report.as_of``, else the snapshot's.
+
+        Setting ``caresheet.report.as_of`` on a session fixes the report date
+        of every job run in it that is not given one, without the scan that
+        finds the snapshot's date.
+        """
+        if as_of is not None:
+            return as_date(as_of)
+        configured = self.spark.conf.get(REPORT_DATE_SETTING, None)
+        if configured:
+            return as_date(configured)
+        return self.snapshot_date
 
 
 def as_date(value: dt.date | str) -> dt.date:

@@ -40,3 +40,16 @@ def test_declared_schemas_read_the_landed_tables(spark, sf001):
     for name in SCHEMAS:
         assert t[name].schema == SCHEMAS[name]
         t[name].limit(1).collect()
+
+
+def test_report_date_setting_applies_when_no_date_is_given(spark, sf001):
+    from caresheet.sources.tables import REPORT_DATE_SETTING
+    t = ClinicTables(spark, sf001)
+    assert t.report_date(None) == t.snapshot_date
+    spark.conf.set(REPORT_DATE_SETTING, "2025-01-31")
+    try:
+        assert str(t.report_date(None)) == "2025-01-31"
+        assert str(t.report_date("2024-12-31")) == "2024-12-31"
+    finally:
+        spark.conf.unset(REPORT_DATE_SETTING)
+    assert t.report_date(None) == t.snapshot_date
