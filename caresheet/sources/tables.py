@@ -86,9 +86,26 @@ def table_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
+def resolve_table(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Where to read a table: ``<dir>/<name>.parquet`` if present, else the current version landed under ``<dir>/<name>``.
+
+    The second form is what :func:`caresheet.plans.refresh.clinic_source_snapshot`
+    writes, so reports can run straight on a landed snapshot.
+    """
+    from caresheet.sources.published import PublishedTarget
+
+    path = table_path(source_dir, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return path
+    landed = PublishedTarget(spark, os.path.join(source_dir, name), fmt="parquet").current()
+    return landed or path
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(resolve_table(spark, source_dir, name))
 
 
 def schema_mismatches(actual: StructType, declared: StructType) -> list[str]:

@@ -53,3 +53,11 @@ def test_report_date_setting_applies_when_no_date_is_given(spark, sf001):
     finally:
         spark.conf.unset(REPORT_DATE_SETTING)
     assert t.report_date(None) == t.snapshot_date
+
+
+def test_reports_run_on_a_landed_snapshot(spark, sf001, scratch):
+    from caresheet.plans.visit_report import visit_report
+    from tests.oracle import spark_rows
+    landing = os.path.join(scratch, "landed")
+    refresh.clinic_source_snapshot(spark, sf001, landing)
+    assert spark_rows(visit_report(spark, landing, "2025-06-15")) == spark_rows(visit_report(spark, sf001, "2025-06-15"))
