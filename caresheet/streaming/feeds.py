@@ -29,7 +29,7 @@ from caresheet.functions.text import non_blank
 from caresheet.plans.leads import lenient_json, unnest_responses
 from caresheet.session import work_root
 from caresheet.sources.batches import AppendLog, KeyedTable, file_order_stream
-from caresheet.sources.tables import SCHEMAS, table_path
+from caresheet.sources.tables import SCHEMAS, resolve_table
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -88,7 +88,7 @@ def stream_daily_load(spark: SparkSession, feed: str, output: str, checkpoint: s
 def appointment_stream_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily appointment load per hospital, maintained from the appointment feed."""
     base = _job_dir(spark, "appointment_daily_load")
-    q = stream_daily_load(spark, table_path(source_dir, "patient_appointment"), f"{base}/table", f"{base}/checkpoint")
+    q = stream_daily_load(spark, resolve_table(spark, source_dir, "patient_appointment"), f"{base}/table", f"{base}/checkpoint")
     q.awaitTermination()
     return KeyedTable(spark, f"{base}/table", ["day", "hosp_name"]).read(DAILY_LOAD_SCHEMA)
 
@@ -117,7 +117,7 @@ def stream_feedback_daily(spark: SparkSession, feed: str, output: str, checkpoin
 def feedback_stream_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily feedback counts per hospital, maintained from the feedback feed."""
     base = _job_dir(spark, "feedback_daily")
-    q = stream_feedback_daily(spark, table_path(source_dir, "patient_feedback"), f"{base}/table",
+    q = stream_feedback_daily(spark, resolve_table(spark, source_dir, "patient_feedback"), f"{base}/table",
                               f"{base}/checkpoint")
     q.awaitTermination()
     return KeyedTable(spark, f"{base}/table", ["feedback_date", "hosp_name"]).read(FEEDBACK_DAILY_SCHEMA)
@@ -158,7 +158,7 @@ def stream_attendance(spark: SparkSession, feed: str, output: str, checkpoint: s
 def session_stream_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-patient running attendance, maintained from the session feed."""
     base = _job_dir(spark, "session_attendance")
-    q = stream_attendance(spark, table_path(source_dir, "patient_session"), f"{base}/table", f"{base}/checkpoint")
+    q = stream_attendance(spark, resolve_table(spark, source_dir, "patient_session"), f"{base}/table", f"{base}/checkpoint")
     q.awaitTermination()
     return KeyedTable(spark, f"{base}/table", ["patient_id"]).read(ATTENDANCE_SCHEMA)
 
@@ -192,7 +192,7 @@ def stream_late_entries(spark: SparkSession, feed: str, output: str, checkpoint:
 def appointment_late_entry_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Appointments entered more than a day after they happened, by entry day and hospital."""
     base = _job_dir(spark, "late_entries")
-    q = stream_late_entries(spark, table_path(source_dir, "patient_appointment"), f"{base}/table",
+    q = stream_late_entries(spark, resolve_table(spark, source_dir, "patient_appointment"), f"{base}/table",
                             f"{base}/checkpoint")
     q.awaitTermination()
     return KeyedTable(spark, f"{base}/table", ["entry_day", "hosp_name"]).read(LATE_ENTRY_SCHEMA)
@@ -232,7 +232,7 @@ def stream_lead_landing(spark: SparkSession, feed: str, landed: str, quarantine:
 def lead_response_stream_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lead records landed from the response feed, each exactly once."""
     base = _job_dir(spark, "lead_landing")
-    q = stream_lead_landing(spark, table_path(source_dir, "lead_responses"), f"{base}/landed",
+    q = stream_lead_landing(spark, resolve_table(spark, source_dir, "lead_responses"), f"{base}/landed",
                             f"{base}/quarantine", f"{base}/checkpoint")
     q.awaitTermination()
     return AppendLog(spark, f"{base}/landed").read(LANDED_LEADS_SCHEMA)
