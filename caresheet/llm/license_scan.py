@@ -1,14 +1,16 @@
 """Find licence notices in texts by MinHash over overlapping windows, with DataFrame functions only.
 
-For every template length, a text is cut into windows half as long again that overlap so
-far that each notice lies whole in one. A window and its notice then share two thirds of
-their shingles, and the lowest values under six orders of the shingles all differ in 1
-of 700 cases only. Windows that agree with a template are compared shingle by shingle.
+For every template length, a text is cut into windows a quarter longer that overlap so
+far that each notice lies whole in one. A window and its notice then share three quarters
+of their shingles, and the lowest values under five orders of the shingles all differ in
+1 of 1,000 cases only. Windows that agree with a template are compared shingle by shingle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,30 +19,50 @@ from caresheet.llm.storage import table
 
 SHINGLE_WORDS = 5
 WORD = r"[^\x20\x09-\x0D]+"
-BANDS = 6
+BANDS = 5
 #: Notices to look for: name and wording.
 NOTICES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
-    ("All rights reserved", "All rights reserved by the author."),
-    ("Public domain", "This work is in the public domain."),
 )
 
 
-def shingle_codes(text: str) -> Column:
-    """Codes of all five-word runs of a text in order, in lower case; none for shorter texts."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
-    return F.when(F.size(words) >= SHINGLE_WORDS, F.transform(
-        F.sequence(F.lit(1), F.size(words) - (SHINGLE_WORDS - 1)),
-        lambda at: F.xxhash64(F.slice(words, at, F.lit(SHINGLE_WORDS))))).otherwise(F.array().cast("array<bigint>"))
+def _next(name: str, at: Column, count: int) -> list[Column]:
+    """``count`` elements of an array from place ``at`` (from 1) on. (``slice`` would copy the whole array first.)"""
+    return [F.get(name, at + (step - 1)) for step in range(count)]
 
 
-def _lowest(codes: Column, band: int) -> Column:
-    """The code that comes first in the band's order: by distance from a corner of the number range."""
-    corner = (band * 0x9E3779B97F4A7C15) % (1 << 64) - (1 << 63)
-    return F.array_min(F.transform(codes, lambda code: code.bitwiseXOR(F.lit(corner))))
+def with_shingle_codes(rows: DataFrame, *kept: str) -> DataFrame:
+    """Columns ``kept`` and ``codes``: all five-word runs of a text in order, in lower case. Shorter texts are left out."""
+    # Each explode of one array keeps Spark from computing that array again for every element that is read below.
+    words = rows.select(*kept, F.explode(F.array(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("words"))
+    codes = F.transform(F.sequence(F.lit(1), F.size("words") - (SHINGLE_WORDS - 1)),
+                        lambda at: F.xxhash64(*_next("words", at, SHINGLE_WORDS)))
+    return words.where(F.size("words") >= SHINGLE_WORDS).select(*kept, F.explode(F.array(codes)).alias("codes"))
+
+
+def _corner(band: int) -> int:
+    """A band orders codes by their distance from this corner of the number range."""
+    return (band * 0x9E3779B97F4A7C15) % (1 << 64) - (1 << 63)
+
+
+def _windows(rows: list, length: int, kind: int) -> Column:
+    """Windows (``kind``, ``at``, ``held``) of ``codes`` that agree with one of the templates of ``length`` in a band."""
+    window = -(-5 * length // 4) if length > 1 else 1
+
+    def agrees(at: Column) -> Column:
+        # With one shingle to a window, every order gives the same answer.
+        tests = []
+        for corner in map(_corner, range(BANDS if window > 1 else 1)):
+            codes = [code.bitwiseXOR(F.lit(corner)) for code in _next("codes", at, window)]
+            tests.append((F.least(*codes) if window > 1 else codes[0]).isin(
+                [min(code ^ corner for code in row["codes"]) for row in rows]))
+        return reduce(or_, tests)
+
+    starts = F.filter(F.sequence(F.lit(1), F.size("codes"), F.lit(window - length + 1)), agrees)
+    return F.transform(starts, lambda at: F.struct(F.lit(kind).alias("kind"), at.alias("at"), F.array(*_next("codes", at, window)).alias("held")))
 
 
 def scan_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, least_share: float = 0.8) -> DataFrame:
@@ -53,44 +75,26 @@ def scan_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     one document. ``notices`` is a list in memory, so it is small enough to be part of the plan.
     """
     spark = docs.sparkSession
-    templates = (spark.createDataFrame(list(notices), "notice string, text string")
-                 .select("notice", F.array_distinct(shingle_codes("text")).alias("codes")).where(F.size("codes") > 0))
-    bands = [_lowest(F.col("codes"), band).alias(f"band{band}") for band in range(BANDS)]
+    templates = with_shingle_codes(spark.createDataFrame(list(notices), "notice string, text string"), "notice")
+    templates = templates.withColumn("codes", F.array_distinct("codes"))
     lengths: dict[int, list] = {}
-    for row in templates.select("notice", "codes", *bands).collect():
+    for row in templates.collect():
         lengths.setdefault(len(row["codes"]), []).append(row)
 
-    found = []
-    for length, rows in sorted(lengths.items()):
-        window = -(-3 * length // 2) if length > 1 else 1
-        step = window - length + 1
-
-        def agrees(at: Column, window=window, rows=rows) -> Column:
-            codes = F.slice("codes", at, F.lit(window))
-            # With one shingle to a window, every order gives the same answer.
-            agreeing = [_lowest(codes, band).isin([row[f"band{band}"] for row in rows])
-                        for band in range(BANDS if window > 1 else 1)]
-            out = agreeing[0]
-            for other in agreeing[1:]:
-                out = out | other
-            return out
-
-        starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size("codes"), F.lit(1)), F.lit(step)), agrees)
-        shares = [F.struct(F.lit(row["notice"]).alias("notice"), at_share.alias("share")) for row in rows for at_share in [
-            F.size(F.array_intersect("held", F.array(*map(F.lit, row["codes"])))) / length]]
-        found.append((f"at{length}", starts, window, F.array(*shares)))
-
-    scanned = docs.select("doc_id", shingle_codes("text").alias("codes")).where(F.size("codes") > 0)
-    windows = F.concat(*[F.transform(starts, lambda at, window=window, i=i: F.struct(
-        F.lit(i).alias("kind"), at.alias("at"), F.slice("codes", at, F.lit(window)).alias("held")))
-        for i, (_, starts, window, _) in enumerate(found)]) if found else F.array()
+    found = [_windows(rows, length, i) for i, (length, rows) in enumerate(sorted(lengths.items()))]
     if not found:
-        return spark.createDataFrame([], f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, notice string, "
-                                         "places long, first_word int, share double")
+        kind = docs.schema["doc_id"].dataType.simpleString()
+        return spark.createDataFrame([], f"doc_id {kind}, notice string, places long, first_word int, share double")
     shares = F.lit(None)
-    for i, (_, _, _, share) in enumerate(found):
-        shares = F.when(F.col("kind") == i, share).otherwise(shares)
-    return (scanned.select("doc_id", F.inline(windows)).select("doc_id", "at", F.inline(shares))
+    for i, (length, rows) in enumerate(sorted(lengths.items())):
+        shares = F.when(F.col("kind") == i, F.array(*[F.struct(
+            F.lit(row["notice"]).alias("notice"),
+            (F.size(F.array_intersect("held", F.array(*map(F.lit, row["codes"])))) / length).alias("share"))
+            for row in rows])).otherwise(shares)
+    scanned = with_shingle_codes(docs, "doc_id")
+    windows = F.concat(*found)
+    return (scanned.select("doc_id", F.explode(F.array(windows)).alias("windows"))
+            .select("doc_id", F.inline("windows")).select("doc_id", "at", F.inline(shares))
             .where(F.col("share") >= least_share).groupBy("doc_id", "notice")
             .agg(F.count("*").alias("places"), (F.min("at") - 1).alias("first_word"), F.max("share").alias("share")))
 

@@ -174,19 +174,34 @@ def near_in_cells(members: DataFrame, percent: int) -> DataFrame:
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)))
               .withColumn("low", F.least("mine", "other")).withColumn("high", F.greatest("mine", "other")))
 
-    def compared(group: pa.Table) -> pa.Table:
-        codes, labels, sizes = (group[name].to_numpy() for name in ("set_code", "label", "n_shingles"))
-        sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(codes), -1)
-        pairs = [np.zeros((0, 2), np.int64)]
-        for at in range(len(codes)):
-            apart = np.flatnonzero((labels != labels[at]) & (codes > codes[at]))
-            distance = np.bitwise_count(sketches[apart] ^ sketches[at]).sum(axis=1, dtype=np.int64)
-            near = apart[distance <= most_different(sizes[apart], sizes[at], percent)]
-            pairs.append(np.stack([np.full(len(near), codes[at]), codes[near]], axis=1))
-        found = np.concatenate(pairs)
-        return pa.table({"a": found[:, 0], "b": found[:, 1]})
-
-    return placed.groupBy("key", "low", "high").applyInArrow(compared, "a long, b long").distinct()
+    def compared(rows: pa.Table) -> pa.RecordBatch:
+        cell, codes, labels, sizes = (rows[name].to_numpy() for name in ("cell", "set_code", "label", "n_shingles"))
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(codes), -1)
+        pairs, at, step = [np.zeros((0, 2), np.int64)], np.arange(len(codes)), 1
+        # All cells at once: each row against the next one of its cell, then the one after that, and so on.
+        while len(at := at[at < len(codes) - step]) and len(at := at[cell[at] == cell[at + step]]):
+            apart = at[labels[at] != labels[at + step]]
+            distance = np.bitwise_count(sketches[apart] ^ sketches[apart + step]).sum(axis=1, dtype=np.int64)
+            near = apart[distance <= most_different(sizes[apart], sizes[apart + step], percent)]
+            pairs.append(np.sort(np.stack([codes[near], codes[near + step]], axis=1), axis=1))
+            step += 1
+        found = np.unique(np.concatenate(pairs), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.concat_tables([*([rest] if rest else []), pa.Table.from_batches([batch])]).combine_chunks()
+            # The last cell may go on in the next batch.
+            whole = int(np.searchsorted(cell := rows["cell"].to_numpy(), cell[-1])) if len(rows) else 0
+            rest = rows.slice(whole)
+            if whole:
+                yield compared(rows.slice(0, whole))
+        if rest:
+            yield compared(rest)
+
+    return (placed.select(F.xxhash64("key", "low", "high").alias("cell"), "set_code", "label", "n_shingles", "sketch")
+            .repartition("cell").sortWithinPartitions("cell").mapInArrow(searched, "a long, b long").distinct())
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
