@@ -24,4 +24,4 @@ def digits_to_bigint(col: Column | str) -> Column:
     """
     c = F.col(col) if isinstance(col, str) else col
     digits = F.regexp_replace(c, r"^\+", "")
-    return F.when(c.rlike(r"^\+?[0-9]+$"), digits.try_cast("long"))
+    return F.when(c.rlike(r"^\+?[0-9]+\z"), digits.try_cast("long"))

@@ -61,4 +61,4 @@ def ten_digit_phone(col: Column | str) -> Column:
 def trimmed_int(col: Column | str) -> Column:
     """Stripped text read as an integer; NULL when it is not one."""
     s = strip_unicode(_c(col))
-    return F.when(s.rlike(r"^[+-]?[0-9]{1,9}$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("int"))

@@ -100,9 +100,7 @@ def _export_sql(report_sql: str, columns: list[tuple[str, str]]) -> str:
 
 
 def _reference_sql():
-    from caresheet.plans.event_reports import FEEDBACK_REPORT_SQL, SESSION_REPORT_SQL
-    from caresheet.plans.plan_report import PLAN_LIFECYCLE_REPORT_SQL
-    from caresheet.plans.visit_report import VISIT_REPORT_COLUMNS, VISIT_REPORT_SQL
+    from caresheet.plans.visit_report import VISIT_REPORT_COLUMNS
     plan = [("patient_id", "int"), ("hosp_id", "int"), ("assigned_to", "int"), ("gender_name", "text"),
             ("hosp_name", "text"), ("mobile_number", "digits"), ("patient_name", "text"),
             ("lead_source", "text"), ("marketing_person_name", "text"), ("psychologist_name", "text"),
@@ -117,8 +115,8 @@ def _reference_sql():
     session = [("created_by_user_id", "int"), ("session_date", "day_first"), ("lead_source", "text"),
                ("is_absent", "flag"), ("category_type", "text")]
     visit = [(c, "plain") for c in VISIT_REPORT_COLUMNS]
-    return (_export_sql(PLAN_LIFECYCLE_REPORT_SQL, plan), _export_sql(VISIT_REPORT_SQL, visit),
-            _export_sql(FEEDBACK_REPORT_SQL, feedback), _export_sql(SESSION_REPORT_SQL, session))
+    return (_export_sql("FROM plan_lifecycle_report", plan), _export_sql("FROM visit_report", visit),
+            _export_sql("FROM feedback_report", feedback), _export_sql("FROM session_report", session))
 
 
 (PLAN_REPORT_EXPORT_SQL, VISIT_REPORT_EXPORT_SQL,

@@ -12,6 +12,8 @@ handful of aggregations over the plan table.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ def _months_ahead(as_of: dt.date, horizon: int) -> list[dt.date]:
 
 
 def plan_forecast(plans: DataFrame, as_of: dt.date, horizon: int = HORIZON_MONTHS) -> DataFrame:
+    """Expected new plans, renewals and lapses per hospital and month, from plans enrolled by ``as_of``."""
+    plans = plans.where(F.col("enrollment_date") <= F.lit(as_of))
     labelled = renewal_labels(plans)
     # Renewal rate per hospital over plans whose outcome is settled by the report date.
     settled = labelled.where((F.date_add("due_date", GRACE_DAYS) < F.lit(as_of))
@@ -56,11 +60,26 @@ def plan_forecast(plans: DataFrame, as_of: dt.date, horizon: int = HORIZON_MONTH
         F.lit(month_start(as_of, NEW_PLAN_MONTHS)), F.lit(month_start(as_of, 0) - dt.timedelta(days=1))))
     new_rate = recent.groupBy("hosp_id").agg((F.count(F.lit(1)) / NEW_PLAN_MONTHS).alias("new_per_month"))
     hospitals = plans.select("hosp_id").distinct()
+    # Plans not enrolled yet may fall due within the horizon too: as many as in the last months, seen from as far ahead.
+    ended = labelled.where(F.col("due_date").between(F.lit(month_start(as_of, RATE_MONTHS)),
+                                                     F.lit(month_start(as_of, 0) - dt.timedelta(days=1))))
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("ahead")
+    since = F.months_between(F.lit(month_start(as_of, 0)), month_of("due_date")).cast("int")
+    later = (ended.select("hosp_id", "enrollment_date", since.alias("since"), ahead)
+             .where(F.col("enrollment_date") > F.add_months(F.lit(as_of), -(F.col("since") + F.col("ahead"))))
+             .groupBy("hosp_id", F.add_months(F.lit(month_start(as_of, 0)), F.col("ahead")).alias("month"))
+             .agg((F.count(F.lit(1)) / RATE_MONTHS).alias("later_plans")))
     grid = hospitals.select("hosp_id", F.explode(F.array(*[F.lit(m) for m in months])).alias("month"))
-    out = (grid.join(booked, ["month", "hosp_id"], "left").join(rates, "hosp_id", "left")
-           .join(new_rate, "hosp_id", "left"))
+    out = grid
+    for part in (booked, later, rates, new_rate):
+        # Plans without a hospital form a group of their own.
+        keys = [name for name in ("month", "hosp_id") if name in part.columns]
+        other = part.withColumnsRenamed({name: f"_{name}" for name in keys})
+        out = out.join(other, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), "left").drop(
+            *[f"_{name}" for name in keys])
     rate = F.coalesce(F.col("renewal_rate"), F.lit(fallback))
-    open_due = F.coalesce(F.col("due_plans"), F.lit(0)) - F.coalesce(F.col("renewed_early"), F.lit(0))
+    open_due = (F.coalesce(F.col("due_plans"), F.lit(0)) - F.coalesce(F.col("renewed_early"), F.lit(0))
+                + F.coalesce(F.col("later_plans"), F.lit(0)))
     return out.select(
         "month", "hosp_id",
         F.coalesce(F.col("new_per_month"), F.lit(0.0)).cast("double").alias("new_plans"),
@@ -71,7 +90,7 @@ def plan_forecast(plans: DataFrame, as_of: dt.date, horizon: int = HORIZON_MONTH
 
 def actual_outcomes(plans: DataFrame, months: list[dt.date]) -> DataFrame:
     """What happened in ``months``: first plans per hospital, and due plans renewed or lapsed."""
-    labelled = renewal_labels(plans)
+    labelled = renewal_labels(plans).where(F.col("enrollment_date").isNotNull())
     first_plans = plans.where(F.col("enrollment_date").isNotNull()).groupBy("patient_id").agg(
         F.min_by(F.struct("enrollment_date", "hosp_id"), F.struct("enrollment_date", "_id")).alias("f")).select(
         month_of("f.enrollment_date").alias("month"), F.col("f.hosp_id").alias("hosp_id"))

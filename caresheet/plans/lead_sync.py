@@ -116,20 +116,42 @@ def lead_sheet_upsert(spark: SparkSession, source_dir: str, target: str | None =
     return synced
 
 
-def prune_sheet(sheet: DataFrame, responses: DataFrame) -> DataFrame:
-    """Sheet rows whose lead id the CRM still returns; rows without an id are kept."""
-    returned = api_leads(responses).select(F.col("lead_id").alias("_key"))
-    keyed = sheet.withColumn("_key", sheet_key("lead_id"))
-    blank = keyed.where(F.col("_key") == F.lit(""))
-    kept = keyed.join(returned, "_key", "left_semi")
-    return blank.unionByName(kept).select(*SHEET_ROW_COLUMNS)
+def complete_sweep(pages: DataFrame) -> DataFrame:
+    """Pages of the latest sweep that read every stage from its first page to one that is not full; none if no sweep did."""
+    good = pages.where("status_code = 200").withColumn(
+        "leads", F.json_array_length(F.get_json_object("body", "$.lead_data"))).where("leads is not null")
+    stages = good.groupBy("sweep_id", "stage_id").agg(
+        F.min(F.when(F.col("leads") < F.col("page_limit"), F.col("page_offset"))).alias("last"),
+        F.collect_set(F.struct("page_offset", "page_limit")).alias("read"))
+    # Every page up to the last must be there: together they are as long as the last one's offset.
+    before = F.aggregate(F.filter("read", lambda page: page["page_offset"] < F.col("last")), F.lit(0).cast("long"),
+                         lambda total, page: total + page["page_limit"])
+    whole = stages.where(before == F.col("last")).groupBy("sweep_id").agg(F.count("*").alias("whole"))
+    wanted = pages.select("stage_id").distinct().count()
+    latest = whole.where(F.col("whole") == wanted).agg(F.max("sweep_id")).first()[0]
+    return good.where(F.col("sweep_id") == F.lit(latest)).drop("leads")
+
+
+def prune_sheet(sheet: DataFrame, pages: DataFrame) -> DataFrame:
+    """Sheet rows without those of leads that a complete sweep of the CRM no longer returns.
+
+    Without a complete sweep every row stays, and so do rows without an id and rows updated after the sweep began.
+    """
+    sweep = complete_sweep(pages)
+    began = sweep.agg(F.min("fetched_at")).first()[0]
+    if began is None:
+        return sheet.select(*SHEET_ROW_COLUMNS)
+    returned = api_leads(sweep).select(F.col("lead_id").alias("_key"), F.lit(True).alias("_returned"))
+    updated = F.try_to_timestamp(F.col("last_updated"), F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    return (sheet.withColumn("_key", sheet_key("lead_id")).join(returned, "_key", "left")
+            .where(F.col("_returned") | (F.col("_key") == "") | (updated >= F.lit(began))).select(*SHEET_ROW_COLUMNS))
 
 
 def lead_sheet_prune_removed(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """The lead sheet without the rows of leads the CRM no longer returns; published when ``target`` is given."""
     lenient_json(spark)
     t = ClinicTables(spark, source_dir)
-    pruned = prune_sheet(t.leads, t.lead_responses)
+    pruned = prune_sheet(t.leads, t["lead_sweep_pages"])
     if target:
         PublishedTarget(spark, target).publish(pruned)
     return pruned

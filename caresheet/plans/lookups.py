@@ -90,23 +90,6 @@ def patient_diagnosis_summary(spark: SparkSession, source_dir: str) -> DataFrame
     return diagnosis_summary(t.diagnoses)
 
 
-PATIENT_CARE_TEAM_SQL = """
-WITH reach AS (
-  SELECT DISTINCT patient_rpp_id, patient_id FROM patient_appointment WHERE patient_rpp_id IS NOT NULL
-), ranked AS (
-  SELECT r.patient_id, a.assigned_to_role_name AS role, a.assigned_to_name AS name,
-         row_number() OVER (PARTITION BY r.patient_id, a.assigned_to_role_name
-                            ORDER BY a.date_created DESC NULLS FIRST, a.assigned_to_name DESC NULLS LAST) AS rn
-  FROM patient_rpp_assignment a JOIN reach r ON a.patient_rpp_id = r.patient_rpp_id
-  WHERE a.assigned_to_role_name IN ('Psychologist', 'Psychiatrist', 'Counsellor')
-)
-SELECT patient_id,
-       max(CASE WHEN role = 'Psychologist' THEN name END) AS psychologist_name,
-       max(CASE WHEN role = 'Psychiatrist' THEN name END) AS psychiatrist_name,
-       max(CASE WHEN role = 'Counsellor' THEN name END) AS counsellor_name
-FROM ranked WHERE rn = 1 GROUP BY patient_id
-"""
-
 PATIENT_DIAGNOSIS_SUMMARY_SQL = """
 SELECT patient_id, max(diagnosis_name) AS diagnosis_name, max(assessment_name) AS assessment_name
 FROM patient_provision_diagnosis_treatment GROUP BY patient_id

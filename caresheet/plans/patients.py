@@ -185,7 +185,7 @@ def staff_assignment_history(spark: SparkSession, source_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- reference SQL
 
 def _reference_sql() -> dict[str, str]:
-    from caresheet.plans.lookups import PATIENT_CARE_TEAM_SQL, PATIENT_DIAGNOSIS_SUMMARY_SQL
+    from caresheet.plans.lookups import PATIENT_DIAGNOSIS_SUMMARY_SQL
     slotted = "appointment_time_slot IS NOT NULL AND appointment_time_slot <> ''"
     as_of = "(SELECT CAST(max(date_created) AS DATE) FROM patient_appointment)"
     return {
@@ -202,7 +202,7 @@ SELECT r.patient_id,
   (SELECT count(*) FROM patient_csr_terms c WHERE c.patientid = r.patient_id) AS csr_records,
   ct.psychologist_name, ct.psychiatrist_name, ct.counsellor_name, dd.diagnosis_name, dd.assessment_name
 FROM patient_registration r
-LEFT JOIN ({PATIENT_CARE_TEAM_SQL}) ct ON ct.patient_id = r.patient_id
+LEFT JOIN patient_care_team ct ON ct.patient_id = r.patient_id
 LEFT JOIN ({PATIENT_DIAGNOSIS_SUMMARY_SQL}) dd ON dd.patient_id = r.patient_id""",
         "patient_plan_standing": f"""
 WITH d AS (SELECT * FROM patient_rpp_registration WHERE enrollment_date IS NOT NULL AND due_date IS NOT NULL),

@@ -84,9 +84,9 @@ PLAN_FEATURES = ["plan_days", "amount", "prior_plans", "prior_renewed_share", "p
 
 
 def renewal_labels(plans: DataFrame) -> DataFrame:
-    """Each dated plan with label 1 when the patient starts a later plan (any plan) by due date + 45 days."""
+    """Each plan with a due date, with label 1 when the patient starts a later plan (any plan) by due date + 45 days."""
     with_next = next_later_day(plans, "patient_id", "enrollment_date", "next_enrolment")
-    dated = with_next.where(F.col("enrollment_date").isNotNull() & F.col("due_date").isNotNull())
+    dated = with_next.where(F.col("due_date").isNotNull())
     return dated.withColumn(
         "label", F.coalesce((F.col("next_enrolment") <= F.date_add("due_date", GRACE_DAYS)).cast("int"), F.lit(0)))
 
@@ -127,7 +127,7 @@ def plan_features(t: ClinicTables, plans: DataFrame, cutoff: dt.date) -> DataFra
             .withColumn("prev_due", F.col("prev_due_date"))
             .withColumn("prev_gap_days", F.coalesce(F.datediff("enrollment_date", "prev_due"), F.lit(0)))
             .withColumn("first_plan", F.col("prev_due").isNull().cast("int"))
-            .withColumn("plan_days", F.datediff("due_date", "enrollment_date"))
+            .withColumn("plan_days", F.coalesce(F.datediff("due_date", "enrollment_date"), F.lit(0)))
             .withColumn("amount", F.col("amount").cast("double")))
     base = history.join(plans.select("_id"), "_id", "left_semi")
     sessions = t.sessions.groupBy("patient_id", "session_date").agg(
@@ -157,7 +157,8 @@ def plan_features(t: ClinicTables, plans: DataFrame, cutoff: dt.date) -> DataFra
 
 
 def _renewal_model(t: ClinicTables, cutoff: dt.date):
-    labelled = renewal_labels(t.plans)
+    # A plan without an enrolment date is scored, but says nothing about what follows an enrolment.
+    labelled = renewal_labels(t.plans).where(F.col("enrollment_date").isNotNull())
     known = labelled.where(F.date_add("due_date", GRACE_DAYS) < F.lit(cutoff))
     train = plan_features(t, known, cutoff).drop("label").join(known.select("_id", "label"), "_id")
     return _fit(train, PLAN_FEATURES)

@@ -63,13 +63,14 @@ def repeated_row_count(df: DataFrame) -> DataFrame:
 
 
 def _registered_flag(df: DataFrame, registration: DataFrame, key: str = "patient_id") -> DataFrame:
-    reg = key_flag(registration, "patient_id", "_registered").withColumnRenamed("patient_id", "_reg_key")
+    # Registered ids are unique, so no aggregate keeps Spark from splitting a patient with very many rows.
+    reg = registration.select(F.col("patient_id").alias("_reg_key"), F.lit(True).alias("_registered"))
     return df.join(reg, df[key] == reg["_reg_key"], "left").drop("_reg_key")
 
 
 def source_validation(t: ClinicTables) -> DataFrame:
     reg = t.registration
-    phone_ok = F.col("mobile_number").rlike(r"^\+?[0-9]+$")
+    phone_ok = F.col("mobile_number").rlike(r"^\+?[0-9]+\z")
     registration = _checks("patient_registration", reg, {
         "null_name": F.col("patient_name").isNull(),
         "bad_phone": F.col("mobile_number").isNotNull() & ~phone_ok,

@@ -238,16 +238,14 @@ def slot_load_by_hospital(spark: SparkSession, source_dir: str, as_of=None) -> D
 # --------------------------------------------------------------------------- reference SQL
 
 def _reference_sql() -> dict[str, str]:
-    from caresheet.plans.event_reports import FEEDBACK_REPORT_SQL, SESSION_REPORT_SQL
-    from caresheet.plans.plan_report import PLAN_LIFECYCLE_REPORT_SQL, REPORT_BOUNDS_SQL
-    from caresheet.plans.visit_report import VISIT_REPORT_SQL
+    from caresheet.plans.plan_report import REPORT_BOUNDS_SQL
     b = REPORT_BOUNDS_SQL
     slotted = "appointment_time_slot IS NOT NULL AND appointment_time_slot <> ''"
     return {
         "monthly_plan_status_summary": f"""
 SELECT CAST(date_trunc('month', enrollment_date) AS DATE) AS month, hosp_name, plan_status,
        count(*) AS rows, count(DISTINCT patient_id) AS patients, CAST(coalesce(sum(amount), 0) AS BIGINT) AS amount
-FROM ({PLAN_LIFECYCLE_REPORT_SQL}) GROUP BY ALL""",
+FROM plan_lifecycle_report GROUP BY ALL""",
         "renewal_outcome_by_hospital": f"""
 WITH {b},
 d AS (
@@ -269,14 +267,14 @@ FROM o GROUP BY ALL""",
         "visit_monthly_summary": f"""
 SELECT CAST(date_trunc('month', opd_date) AS DATE) AS month, hosp_name, opd_status, count(*) AS visits,
        count(DISTINCT patient_id) AS patients
-FROM ({VISIT_REPORT_SQL}) GROUP BY ALL""",
+FROM visit_report GROUP BY ALL""",
         "feedback_absence_rate": f"""
 SELECT CAST(date_trunc('month', feedback_date) AS DATE) AS month, hosp_name, category_type, count(*) AS rows,
        count(*) FILTER (WHERE is_absent) AS absent, count(*) FILTER (WHERE NOT is_absent) AS present,
        count(*) FILTER (WHERE is_absent IS NULL) AS unknown,
        CASE WHEN count(*) FILTER (WHERE is_absent IS NOT NULL) > 0
             THEN count(*) FILTER (WHERE is_absent) / count(*) FILTER (WHERE is_absent IS NOT NULL) END AS absence_rate
-FROM ({FEEDBACK_REPORT_SQL}) GROUP BY ALL""",
+FROM feedback_report GROUP BY ALL""",
         "session_absence_by_staff": f"""
 WITH {b}
 SELECT created_by_user_id, CAST(date_trunc('month', session_date) AS DATE) AS month, count(*) AS sessions,
@@ -331,12 +329,12 @@ FROM patient_registration r GROUP BY lead_source""",
         "hospital_monthly_kpis": f"""
 WITH u AS (
   SELECT CAST(date_trunc('month', opd_date) AS DATE) AS month, hosp_name, 1 AS v, NULL AS st, 0 AS f
-  FROM ({VISIT_REPORT_SQL})
+  FROM visit_report
   UNION ALL
   SELECT CAST(date_trunc('month', enrollment_date) AS DATE), hosp_name, 0, plan_status, 0
-  FROM ({PLAN_LIFECYCLE_REPORT_SQL})
+  FROM plan_lifecycle_report
   UNION ALL
-  SELECT CAST(date_trunc('month', feedback_date) AS DATE), hosp_name, 0, NULL, 1 FROM ({FEEDBACK_REPORT_SQL})
+  SELECT CAST(date_trunc('month', feedback_date) AS DATE), hosp_name, 0, NULL, 1 FROM feedback_report
 )
 SELECT month, hosp_name, CAST(sum(v) AS BIGINT) AS visits,
        count(*) FILTER (WHERE st = 'NEW PLAN') AS new_plans,
@@ -347,9 +345,9 @@ FROM u GROUP BY ALL""",
         "csr_share_by_hospital": f"""
 WITH u AS (
   SELECT 'feedback' AS source, CAST(date_trunc('month', feedback_date) AS DATE) AS month, category_type
-  FROM ({FEEDBACK_REPORT_SQL})
+  FROM feedback_report
   UNION ALL
-  SELECT 'sessions', CAST(date_trunc('month', session_date) AS DATE), category_type FROM ({SESSION_REPORT_SQL})
+  SELECT 'sessions', CAST(date_trunc('month', session_date) AS DATE), category_type FROM session_report
 )
 SELECT source, month, count(*) AS rows, count(*) FILTER (WHERE category_type = 'CSR') AS csr,
        count(*) FILTER (WHERE category_type = 'Regular') AS regular,

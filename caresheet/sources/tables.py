@@ -65,6 +65,10 @@ SCHEMAS: dict[str, StructType] = {
         ("request_id", LongType()), ("fetched_at", TimestampNTZType()), ("stage_id", IntegerType()),
         ("page_offset", LongType()), ("page_limit", IntegerType()), ("status_code", IntegerType()),
         ("body", StringType())),
+    "lead_sweep_pages": _schema(
+        ("request_id", LongType()), ("sweep_id", LongType()), ("fetched_at", TimestampNTZType()),
+        ("stage_id", IntegerType()), ("page_offset", LongType()), ("page_limit", IntegerType()),
+        ("status_code", IntegerType()), ("body", StringType())),
 }
 
 #: The nine operational clinic tables, in the order the snapshot lands them.

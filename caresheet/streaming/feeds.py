@@ -175,7 +175,7 @@ LATE_AFTER_SECONDS = 24 * 3600
 
 def late_entries(appointments: DataFrame) -> DataFrame:
     delay = F.timestamp_diff("SECOND", F.col("appointment_date"), F.col("date_created"))
-    late = appointments.where(F.col("appointment_date").isNotNull() & (delay > LATE_AFTER_SECONDS))
+    late = appointments.where(F.col("appointment_date").isNotNull() & (F.col("date_created") > F.col("appointment_date") + F.make_dt_interval(secs=F.lit(LATE_AFTER_SECONDS))))
     return (late.groupBy(day_of("date_created").alias("entry_day"), "hosp_name")
             .agg(F.count(F.lit(1)).alias("late"),
                  F.max(F.floor(delay / 86400)).cast("int").alias("max_delay_days")))

@@ -15,7 +15,7 @@ def test_backtest_error(spark, data_root):
     t = ClinicTables(spark, os.path.join(data_root, "sf0.1"))
     snap = t.snapshot_date
     as_of = dt.date(snap.year, snap.month, 15) - dt.timedelta(days=240)
-    predicted = forecast.plan_forecast(t.plans, as_of)
+    predicted = forecast.plan_forecast(t.plans.where(F.col("enrollment_date") <= F.lit(as_of)), as_of)
     months = sorted({r.month for r in predicted.select("month").distinct().collect()})
     assert len(months) == forecast.HORIZON_MONTHS and months[0] > as_of
     actual = forecast.actual_outcomes(t.plans, months)

@@ -1,5 +1,9 @@
 """Lead sheet sync: update known ids in place, append new ones after the last row, prune removed ones."""
 
+import datetime as dt
+
+import pytest
+
 from caresheet.plans import lead_sync
 from tests.builder import write_tables
 
@@ -22,7 +26,6 @@ RESPONSES = [
 
 
 def _folder(spark, scratch):
-    import datetime as dt
     for i, r in enumerate(RESPONSES):
         r["fetched_at"] = dt.datetime(2025, 1, 1 + i)
     return write_tables(spark, scratch, {"leads": SHEET, "lead_responses": RESPONSES})
@@ -40,10 +43,22 @@ def test_upsert_updates_last_row_and_appends(spark, scratch):
     assert (rows[7].lead_id, rows[7].lead_name) == ("30", "Also Fresh")
 
 
-def test_prune_removes_ids_the_crm_no_longer_returns(spark, scratch):
-    folder = _folder(spark, scratch)
-    rows = sorted(r.row_no for r in lead_sync.lead_sheet_prune_removed(spark, folder).collect())
-    assert rows == [2, 4, 5]
+def _page(sweep, stage, offset, ids, status=200):
+    leads = ",".join(f'{{"lead_id": {i}}}' for i in ids)
+    return {"request_id": sweep * 100 + stage * 10 + offset, "sweep_id": sweep, "fetched_at": dt.datetime(2025, 2, sweep),
+            "stage_id": stage, "page_offset": offset, "page_limit": 1, "status_code": status,
+            "body": f'{{"lead_data": [{leads}]}}'}
+
+
+@pytest.mark.parametrize(("second", "kept"), [
+    ([_page(2, 1, 0, [12]), _page(2, 1, 1, []), _page(2, 2, 0, [])], [3, 5]),          # complete: lead 11 is gone
+    ([_page(2, 1, 0, [12]), _page(2, 1, 1, [], 500), _page(2, 2, 0, [])], [2, 3, 4, 5]),  # a page failed
+    ([_page(2, 1, 0, [12]), _page(2, 1, 1, [])], [2, 3, 4, 5]),                          # a stage was not asked for
+])
+def test_prune_trusts_complete_sweeps_only(spark, scratch, second, kept):
+    first = [_page(1, 1, 0, [11]), _page(1, 1, 1, [12]), _page(1, 1, 2, []), _page(1, 2, 0, [])]
+    folder = write_tables(spark, scratch, {"leads": SHEET, "lead_sweep_pages": first + second})
+    assert sorted(r.row_no for r in lead_sync.lead_sheet_prune_removed(spark, folder).collect()) == kept
 
 
 def test_row_numbers_are_consecutive_across_partitions(spark):
