@@ -1,12 +1,13 @@
 """Write captured pages as WARC archives, read them back, and order their captures in an index.
 
 Spark's text writer makes the archives, so they can go to any store that Spark writes
-to. Each archive is a run of captures in order of URL key and time. The index merges the
+to. Each archive is one compressed file, a run of captures in order of URL key and time. The index merges the
 runs with a loser tree, range by range, into capture histories ordered across all ranges.
 """
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -65,9 +66,9 @@ def warc_records(captures: DataFrame) -> DataFrame:
 
 
 def write_archives(captures: DataFrame, path: str, archive_records: int = 1000) -> None:
-    """Write all captures to archives of at most ``archive_records`` records, each in order of URL key and time."""
+    """Write all captures to gzip archives of at most ``archive_records`` records, each in order of URL key and time."""
     (warc_records(captures).sortWithinPartitions("key", "captured_at").select("record").write
-     .option("lineSep", "\r\n").option("maxRecordsPerFile", archive_records).text(path))
+     .option("lineSep", "\r\n").option("maxRecordsPerFile", archive_records).text(path, compression="gzip"))
 
 
 def _parse(archive: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
@@ -86,7 +87,10 @@ def _parse(archive: bytes) -> Iterator[tuple[int, int, dict[str, str], bytes]]:
 
 
 def read_archives(spark: SparkSession, path: str, id_type: str = "long") -> DataFrame:
-    """One index row per record of the archives in ``path``; a stored payload must match its digest."""
+    """One index row per record of the archives in ``path``; a stored payload must match its digest.
+
+    ``record_offset`` and ``record_length`` count bytes of the uncompressed archive.
+    """
     names = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "key_url", "captured_at", "archive",
              "record_offset", "record_length"]
 
@@ -94,7 +98,7 @@ def read_archives(spark: SparkSession, path: str, id_type: str = "long") -> Data
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 rows = []
-                for at, length, headers, block in _parse(content.as_py()):
+                for at, length, headers, block in _parse(gzip.decompress(content.as_py())):
                     http, payload = block.split(b"\r\n\r\n", 1)
                     size, digest = int(http.rsplit(b": ", 1)[1]), headers["WARC-Payload-Digest"].removeprefix("sha1:")
                     if headers["WARC-Type"] == "response" and (
