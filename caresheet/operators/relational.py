@@ -50,6 +50,17 @@ def count_per_key(df: DataFrame, key: str, out_key: str, name: str,
             .agg(F.count(F.lit(1)).alias(name)))
 
 
+def join_counted_facts(df: DataFrame, facts: DataFrame, key: str, rows: str, busiest: int = 1000) -> DataFrame:
+    """Inner join of ``df`` with one row of ``facts`` per ``key``, where a key may hold a large share of ``df``.
+
+    ``rows`` names the column of ``facts`` with the number of rows that the key has in ``df``. The
+    facts of the ``busiest`` keys, never more, are broadcast, so their rows stay where they are; all other rows
+    take an ordinary join.
+    """
+    busy = F.broadcast(facts.orderBy(F.desc(rows), key).limit(busiest))
+    return df.join(busy, key).unionByName(df.join(busy.select(key), key, "left_anti").join(facts, key))
+
+
 def repeat_rows(df: DataFrame, times: Column) -> DataFrame:
     """Each row repeated ``times`` times (at least once when ``times`` is NULL or below 1).
 

@@ -1,7 +1,7 @@
 """Tables maintained by merging changes instead of rebuilding.
 
 Each maintained table stores, next to every row, a fingerprint of the inputs
-that produced it (an order-independent XOR of row hashes per key). A run
+that produced it (an order-independent digest of row hashes per key). A run
 fingerprints the current inputs, compares them with the stored ones, and
 recomputes and replaces only the keys whose fingerprint changed; keys that
 disappeared are deleted. When nothing changed, no new version is written, so
@@ -29,9 +29,14 @@ from caresheet.sources.tables import ClinicTables
 FINGERPRINT = "_fingerprint"
 
 
-def fingerprint(cols: list[Column | str]) -> Column:
-    """Order-independent digest of a group's rows (XOR of 64-bit row hashes), plus the row count."""
-    return F.struct(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*cols)).alias("x"))
+def fingerprint(cols: list[str]) -> Column:
+    """Order-independent digest of a group's rows: their number, and the XOR and a sum of 64-bit row hashes.
+
+    Every column enters with its NULL flag, so a value that moves to a NULL column
+    is noticed. The sum notices repeated rows, which cancel out in the XOR.
+    """
+    row = F.xxhash64(*[part for c in cols for part in (F.col(c).isNull(), F.col(c))])
+    return F.struct(F.count(F.lit(1)).alias("n"), F.bit_xor(row).alias("x"), F.sum(F.shiftright(row, 32)).alias("s"))
 
 
 def _changed_keys(new_prints: DataFrame, old_prints: DataFrame, keys: list[str]) -> DataFrame:

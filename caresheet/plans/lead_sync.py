@@ -116,8 +116,8 @@ def lead_sheet_upsert(spark: SparkSession, source_dir: str, target: str | None =
     return synced
 
 
-def complete_sweep(pages: DataFrame) -> DataFrame:
-    """Pages of the latest sweep that read every stage from its first page to one that is not full; none if no sweep did."""
+def complete_sweeps(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Good pages of all sweeps, and the ids of the sweeps that read every stage up to a page that is not full."""
     good = pages.where("status_code = 200").withColumn(
         "leads", F.json_array_length(F.get_json_object("body", "$.lead_data"))).where("leads is not null")
     stages = good.groupBy("sweep_id", "stage_id").agg(
@@ -128,8 +128,35 @@ def complete_sweep(pages: DataFrame) -> DataFrame:
                          lambda total, page: total + page["page_limit"])
     whole = stages.where(before == F.col("last")).groupBy("sweep_id").agg(F.count("*").alias("whole"))
     wanted = pages.select("stage_id").distinct().count()
-    latest = whole.where(F.col("whole") == wanted).agg(F.max("sweep_id")).first()[0]
-    return good.where(F.col("sweep_id") == F.lit(latest)).drop("leads")
+    return good.drop("leads"), whole.where(F.col("whole") == wanted).select("sweep_id")
+
+
+def complete_sweep(pages: DataFrame) -> DataFrame:
+    """Good pages of the latest complete sweep; none if no sweep is complete."""
+    good, sweeps = complete_sweeps(pages)
+    return good.where(F.col("sweep_id") == F.lit(sweeps.agg(F.max("sweep_id")).first()[0]))
+
+
+def stage_moves(pages: DataFrame) -> DataFrame:
+    """Leads per pair of stages in each complete sweep and the complete sweep before it; NULL for new or gone leads."""
+    good, sweeps = complete_sweeps(pages)
+    records = (unnest_responses(good).withColumn("lead_id", sheet_key(_field("lead_id", "id"))).where("lead_id != ''")
+               .join(good.select("request_id", "sweep_id", "fetched_at"), "request_id"))
+    stages = records.groupBy("sweep_id", "lead_id").agg(
+        F.max_by("stage_id", F.struct("fetched_at", "request_id")).alias("stage"))
+    # One row per sweep, so a single window over all of them is small.
+    steps = sweeps.withColumn("earlier", F.lag("sweep_id").over(Window.orderBy("sweep_id"))).where("earlier is not null")
+    after = stages.join(steps, "sweep_id").select("sweep_id", "lead_id", F.col("stage").alias("to_stage"))
+    before = stages.withColumnRenamed("sweep_id", "earlier").join(steps, "earlier").select(
+        "sweep_id", "lead_id", F.col("stage").alias("from_stage"))
+    return (after.join(before, ["sweep_id", "lead_id"], "full").groupBy("sweep_id", "from_stage", "to_stage")
+            .agg(F.count("*").alias("leads")))
+
+
+def lead_stage_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How leads moved through the CRM's stages from one complete sweep to the next."""
+    lenient_json(spark)
+    return stage_moves(ClinicTables(spark, source_dir)["lead_sweep_pages"])
 
 
 def prune_sheet(sheet: DataFrame, pages: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ record with Spark's JSON functions (no Python per record).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from caresheet.functions.text import non_blank, sheet_key, strip_unicode, ten_digit_phone, trimmed_int
 from caresheet.sources.tables import LEAD_SHEET_COLUMNS, ClinicTables, table_path
 
+LOG = logging.getLogger(__name__)
+
 #: The CRM's lead stages that the sync reads.
 LEAD_STAGES = range(1, 25)
 #: Earliest lead creation date the sync asks the CRM for.
@@ -73,9 +76,13 @@ def index_leads(leads: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def lead_sheet_index(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Last sheet row of every lead id, after making sure the sheet has its header."""
-    ensure_sheet_header(spark, table_path(source_dir, "leads"), fmt="parquet")
-    index, _records = index_leads(ClinicTables(spark, source_dir).leads)
+    """Last sheet row of every lead id; logs how many records the sheet has.
+
+    Fails if the sheet's own header is not the eleven lead columns.
+    """
+    check_sheet_header(ensure_sheet_header(spark, table_path(source_dir, "leads"), fmt="parquet"))
+    index, records = index_leads(ClinicTables(spark, source_dir).leads)
+    LOG.info("lead sheet: %d records", records.first()["records"])
     return index
 
 
@@ -102,19 +109,16 @@ def _header_frame(spark: SparkSession, columns: list[str]) -> DataFrame:
 def ensure_sheet_header(spark: SparkSession, target: str, fmt: str = "csv") -> list[str]:
     """Create the lead sheet with its eleven-column header if the target has none.
 
-    An existing header (and every row under it) is left untouched. Returns the
-    header in force afterwards.
+    An existing header (and every row under it) is left untouched. A target that
+    holds data but can't be read fails and stays as it is. Returns the header in force afterwards.
     """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(target)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     columns: list[str] = []
-    if fs.exists(path):
+    if fs.exists(path) and fs.getContentSummary(path).getLength():
         reader = spark.read.option("header", "true") if fmt == "csv" else spark.read
-        try:
-            columns = [c for c in reader.format(fmt).load(target).columns if c != "row_no"]
-        except Exception:  # an existing but empty target has no header to read
-            columns = []
+        columns = [c for c in reader.format(fmt).load(target).columns if c != "row_no"]
     if not columns:
         empty = spark.createDataFrame([], StructType([StructField(c, StringType()) for c in LEAD_SHEET_COLUMNS]))
         # An existing target without a header gets a header file added next to whatever it holds; nothing in
@@ -139,8 +143,8 @@ def lead_sheet_init(spark: SparkSession, source_dir: str, target: str | None = N
 def created_day(col: Column | str) -> Column:
     """Creation day of a lead from 'YYYY-MM-DD' (optionally followed by a time) or 'DD-MM-YYYY'."""
     c = F.col(col) if isinstance(col, str) else col
-    iso = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T].*)?$")
-    day_first = c.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$")
+    iso = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?\z")
+    day_first = c.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z")
     return (F.when(iso, F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
             .when(day_first, F.try_to_date(c, "dd-MM-yyyy")))
 
@@ -307,7 +311,7 @@ SELECT {_KEY_SQL} AS lead_id, max(row_no) AS row_no FROM leads WHERE {_KEY_SQL}
 WITH b AS (SELECT CAST(max(date_created) AS DATE) AS as_of FROM patient_appointment),
 l AS (
   SELECT leads.*, {_STAGE_SQL} AS st,
-         CASE WHEN regexp_full_match(lead_created_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T].*)?')
+         CASE WHEN regexp_full_match(lead_created_at, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T][0-9]{{1,2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]+)?)?)?')
                 THEN TRY_CAST(strptime(substr(lead_created_at, 1, 10), '%Y-%m-%d') AS DATE)
               WHEN regexp_full_match(lead_created_at, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
                 THEN TRY_CAST(try_strptime(lead_created_at, '%d-%m-%Y') AS DATE) END AS created

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from caresheet.functions.dates import day_of
 from caresheet.functions.labels import GRACE_DAYS, NEW_OPD, OLD_OPD
 from caresheet.functions.text import non_blank
+from caresheet.operators.relational import join_counted_facts
 from caresheet.plans.lookups import care_team, csr_record_counts, diagnosis_summary
 from caresheet.plans.summaries import valid_plans
 from caresheet.sources.tables import ClinicTables
@@ -146,8 +147,8 @@ def appointment_plan_coverage(spark: SparkSession, source_dir: str) -> DataFrame
 def visit_kinds(appointments: DataFrame) -> DataFrame:
     slotted = (appointments.where(non_blank("appointment_time_slot") & F.col("appointment_date").isNotNull())
                .select("_id", "patient_id", day_of("appointment_date").alias("visit_day")))
-    first = slotted.groupBy("patient_id").agg(F.min("visit_day").alias("first_visit_day"))
-    return (slotted.join(first, "patient_id")
+    first = slotted.groupBy("patient_id").agg(F.min("visit_day").alias("first_visit_day"), F.count("*").alias("visits"))
+    return (join_counted_facts(slotted, first, "patient_id", "visits")
             .select("_id", "patient_id", "visit_day", "first_visit_day",
                     F.when(F.col("visit_day") > F.col("first_visit_day"), OLD_OPD).otherwise(NEW_OPD)
                     .alias("opd_status")))

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from caresheet.plans.event_reports import feedback_rows, session_rows
@@ -16,7 +17,7 @@ from caresheet.plans.visit_report import visit_rows
 from caresheet.session import new_work_dir, work_root
 from caresheet.sources.published import PublishedTarget
 from caresheet.sources.relational import read_landed_copy
-from caresheet.sources.tables import CLINIC_TABLES, ClinicTables, as_date
+from caresheet.sources.tables import CLINIC_TABLES, SCHEMAS, ClinicTables, as_date
 
 REPORT_NAMES = ("plans", "visits", "feedback", "sessions")
 
@@ -138,3 +139,30 @@ def clinic_source_snapshot(spark: SparkSession, source_dir: str, landing_root: s
         counts.append((name, PublishedTarget(spark, os.path.join(root, name), fmt="parquet").publish(df).rows))
     schema = StructType([StructField("table_name", StringType(), False), StructField("rows", LongType(), False)])
     return _summary(spark, counts, schema)
+
+
+def merge_registration_changes(registrations: DataFrame, changes: DataFrame) -> DataFrame:
+    """``registrations`` after the last change (greatest ``change_no``) of each patient in the log.
+
+    A last change of *delete* removes the patient; any other one replaces or adds the whole
+    row, NULLs included. Only each patient's last change is shuffled, and merging a log twice changes nothing.
+    """
+    values = [c for c in registrations.columns if c != "patient_id"]
+    last = changes.groupBy("patient_id").agg(F.max_by(F.struct("op", *values), "change_no").alias("change"))
+    merged = registrations.select("patient_id", F.struct(*values).alias("landed")).join(last, "patient_id", "full")
+    deleted = F.col("change").isNotNull() & F.col("change.op").eqNullSafe("delete")
+    return merged.where(~deleted).select("patient_id", *[
+        F.when(F.col("change").isNull(), F.col(f"landed.{c}")).otherwise(F.col(f"change.{c}")).alias(c) for c in values])
+
+
+def registration_change_merge(spark: SparkSession, source_dir: str, landing_root: str | None = None) -> DataFrame:
+    """Bring the landed registrations up to date from the database's change log, and return them.
+
+    The merged table becomes a new version under ``landing_root``, where reports can read it; a run that
+    fails leaves the version before it current.
+    """
+    t = ClinicTables(spark, source_dir)
+    root = landing_root or new_work_dir(spark, "landed")
+    target = PublishedTarget(spark, os.path.join(root, "patient_registration"), fmt="parquet")
+    target.publish(merge_registration_changes(t.registration, t["registration_changes"]))
+    return spark.read.schema(SCHEMAS["patient_registration"]).parquet(target.current())

@@ -36,8 +36,10 @@ VISIT_REPORT_COLUMNS = (
 def visit_candidates(appointments: DataFrame, registration: DataFrame, csr_terms: DataFrame,
                      prescriptions: DataFrame, as_of: dt.date, first_visits: DataFrame | None = None,
                      prescription_flags: DataFrame | None = None) -> DataFrame:
-    """Eligible visits before the phone-day rule, with the patient facts attached.
+    """Latest eligible visit per patient and day, before the phone-day rule, with the patient facts attached.
 
+    Whatever a patient's phone, only their latest visit of a day can be reported. The
+    others go before the join, so a placeholder patient with very many visits is one row a day there.
     ``first_visits`` and ``prescription_flags`` may be passed in when they are
     already materialized; otherwise they are computed from the tables.
     """
@@ -45,7 +47,9 @@ def visit_candidates(appointments: DataFrame, registration: DataFrame, csr_terms
         non_blank("appointment_time_slot")
         & F.col("appointment_status").isin(*VISIT_STATUSES)
         & timestamp_day_window("appointment_date", as_of, VISIT_MONTHS))
-    windowed = exclude_matching(windowed, csr_terms, "_id", "appointmentobjectid")
+    windowed = exclude_matching(windowed, csr_terms, "_id", "appointmentobjectid").withColumn(
+        "opd_date", day_of("appointment_date"))
+    windowed = keep_one_per_group(windowed, ["patient_id", "opd_date"], [F.col("appointment_date").desc(), F.col("_id")])
     patients = (registration
                 .where((F.col("is_nvf_facility") == F.lit(False)) & real_patient_name("patient_name"))
                 .select("patient_id", "gender_name", "mobile_number", "patient_name", "lead_source",
@@ -53,8 +57,7 @@ def visit_candidates(appointments: DataFrame, registration: DataFrame, csr_terms
                 .join(first_visits if first_visits is not None else first_visit_day(appointments), "patient_id", "left")
                 .join(prescription_flags if prescription_flags is not None else prescription_flag(prescriptions),
                       "patient_id", "left"))
-    return (windowed.join(patients, "patient_id")
-            .withColumn("opd_date", day_of("appointment_date")))
+    return windowed.join(patients, "patient_id")
 
 
 def visit_rows(appointments: DataFrame, registration: DataFrame, csr_terms: DataFrame,

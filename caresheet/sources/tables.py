@@ -70,6 +70,9 @@ SCHEMAS: dict[str, StructType] = {
         ("stage_id", IntegerType()), ("page_offset", LongType()), ("page_limit", IntegerType()),
         ("status_code", IntegerType()), ("body", StringType())),
 }
+SCHEMAS["registration_changes"] = _schema(
+    ("change_no", LongType()), ("changed_at", TimestampNTZType()), ("op", StringType()),
+    *[(f.name, f.dataType) for f in SCHEMAS["patient_registration"]])
 
 #: The nine operational clinic tables, in the order the snapshot lands them.
 CLINIC_TABLES = (

@@ -6,7 +6,8 @@ spills to local disk and is checkpointed with the query), and writes changed
 keys with ``foreachBatch`` into a table that commits each micro-batch once;
 a micro-batch writes only its changed keys, with periodic compaction.
 Progress and state live in the query's checkpoint folder, so a stopped job
-resumes where it stopped without losing or double counting rows.
+resumes where it stopped without losing or double counting rows, if it is
+given the same ``state_dir`` again.
 
 Aggregations carry no watermark on purpose: late rows (entered weeks or
 months after their day) must update their own day, never be dropped. The
@@ -43,8 +44,9 @@ def _use_rocksdb(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
-def _job_dir(spark: SparkSession, name: str) -> str:
-    return os.path.join(work_root(spark), "caresheet", "streams", f"{name}-{uuid.uuid4().hex[:12]}")
+def _job_dir(spark: SparkSession, name: str, state_dir: str | None) -> str:
+    """Folder of a job's progress and result: the given one, which a later run resumes, or else a new one."""
+    return state_dir or os.path.join(work_root(spark), "caresheet", "streams", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
 def run_keyed_aggregation(spark: SparkSession, stream: DataFrame, keys: list[str], output: str,
@@ -85,9 +87,9 @@ def stream_daily_load(spark: SparkSession, feed: str, output: str, checkpoint: s
                                  "appointment_daily_load")
 
 
-def appointment_stream_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def appointment_stream_daily_load(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily appointment load per hospital, maintained from the appointment feed."""
-    base = _job_dir(spark, "appointment_daily_load")
+    base = _job_dir(spark, "appointment_daily_load", state_dir)
     q = stream_daily_load(spark, resolve_table(spark, source_dir, "patient_appointment"), f"{base}/table", f"{base}/checkpoint")
     q.awaitTermination()
     return KeyedTable(spark, f"{base}/table", ["day", "hosp_name"]).read(DAILY_LOAD_SCHEMA)
@@ -114,9 +116,9 @@ def stream_feedback_daily(spark: SparkSession, feed: str, output: str, checkpoin
                                  checkpoint, "feedback_daily")
 
 
-def feedback_stream_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def feedback_stream_daily(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Daily feedback counts per hospital, maintained from the feedback feed."""
-    base = _job_dir(spark, "feedback_daily")
+    base = _job_dir(spark, "feedback_daily", state_dir)
     q = stream_feedback_daily(spark, resolve_table(spark, source_dir, "patient_feedback"), f"{base}/table",
                               f"{base}/checkpoint")
     q.awaitTermination()
@@ -155,9 +157,9 @@ def stream_attendance(spark: SparkSession, feed: str, output: str, checkpoint: s
     return run_keyed_aggregation(spark, attendance(stream), ["patient_id"], output, checkpoint, "session_attendance")
 
 
-def session_stream_attendance(spark: SparkSession, source_dir: str) -> DataFrame:
+def session_stream_attendance(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per-patient running attendance, maintained from the session feed."""
-    base = _job_dir(spark, "session_attendance")
+    base = _job_dir(spark, "session_attendance", state_dir)
     q = stream_attendance(spark, resolve_table(spark, source_dir, "patient_session"), f"{base}/table", f"{base}/checkpoint")
     q.awaitTermination()
     return KeyedTable(spark, f"{base}/table", ["patient_id"]).read(ATTENDANCE_SCHEMA)
@@ -189,9 +191,9 @@ def stream_late_entries(spark: SparkSession, feed: str, output: str, checkpoint:
                                  "late_entries")
 
 
-def appointment_late_entry_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+def appointment_late_entry_monitor(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Appointments entered more than a day after they happened, by entry day and hospital."""
-    base = _job_dir(spark, "late_entries")
+    base = _job_dir(spark, "late_entries", state_dir)
     q = stream_late_entries(spark, resolve_table(spark, source_dir, "patient_appointment"), f"{base}/table",
                             f"{base}/checkpoint")
     q.awaitTermination()
@@ -229,9 +231,9 @@ def stream_lead_landing(spark: SparkSession, feed: str, landed: str, quarantine:
             .trigger(availableNow=True).start())
 
 
-def lead_response_stream_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+def lead_response_stream_landing(spark: SparkSession, source_dir: str, state_dir: str | None = None) -> DataFrame:
     """Lead records landed from the response feed, each exactly once."""
-    base = _job_dir(spark, "lead_landing")
+    base = _job_dir(spark, "lead_landing", state_dir)
     q = stream_lead_landing(spark, resolve_table(spark, source_dir, "lead_responses"), f"{base}/landed",
                             f"{base}/quarantine", f"{base}/checkpoint")
     q.awaitTermination()

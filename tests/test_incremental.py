@@ -81,3 +81,10 @@ def test_maintained_table_deletes_keys_and_compacts(spark, scratch):
     assert run([("a", 2), (None, 3), ("c", 1)]) == [("", 3), ("a", 2), ("c", 1)]
     kinds = [attempt.split("-")[1] for _, attempt in table.log.committed()]
     assert kinds == ["full", "delta", "full"]
+
+
+def test_fingerprint_notices_values_that_move_and_rows_that_repeat(spark):
+    groups = [[("x", None)], [(None, "x")], [("a", "a")] * 2, [("b", "b")] * 2]
+    rows = spark.createDataFrame([(i, *row) for i, group in enumerate(groups) for row in group], "g int, a string, b string")
+    prints = rows.groupBy("g").agg(incremental.fingerprint(["a", "b"]).alias("p")).select("p").distinct()
+    assert prints.count() == len(groups)

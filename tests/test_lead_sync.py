@@ -1,11 +1,12 @@
 """Lead sheet sync: update known ids in place, append new ones after the last row, prune removed ones."""
 
 import datetime as dt
+import json
 
 import pytest
 
 from caresheet.plans import lead_sync
-from tests.builder import write_tables
+from tests.builder import ts, write_tables
 
 # Sheet rows and API responses below are made up for the test.
 SHEET = [
@@ -65,3 +66,17 @@ def test_row_numbers_are_consecutive_across_partitions(spark):
     df = spark.range(0, 1000, numPartitions=7).selectExpr("CAST(id * 7919 % 1000 AS BIGINT) AS k")
     got = sorted((r.k, r.row_no) for r in lead_sync.number_rows(spark, df, ["k"], 10).collect())
     assert got == [(k, k + 10) for k in range(1000)]
+
+
+def test_stage_moves_compare_complete_sweeps(spark, scratch):
+    # Sweeps made up for the test: the second stops early, so the third is compared with the first.
+    def page(request, sweep, stage, ids, status=200):
+        body = json.dumps({"lead_data": [{"lead_id": i} for i in ids]})
+        return {"request_id": request, "sweep_id": sweep, "fetched_at": ts("2025-01-01") + dt.timedelta(hours=request),
+                "stage_id": stage, "page_offset": 0, "page_limit": 5, "status_code": status, "body": body}
+
+    pages = [page(1, 1, 1, ["a", "b", " "]), page(2, 1, 2, ["c"]), page(3, 2, 1, ["a"]), page(4, 2, 2, [], status=500),
+             page(5, 3, 1, ["a", "d"]), page(6, 3, 2, ["b", "d"])]
+    write_tables(spark, scratch, {"lead_sweep_pages": pages})
+    got = {tuple(r) for r in lead_sync.lead_stage_moves(spark, scratch).collect()}
+    assert got == {(3, 1, 1, 1), (3, 1, 2, 1), (3, 2, None, 1), (3, None, 2, 1)}

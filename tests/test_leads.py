@@ -198,3 +198,27 @@ def test_sheet_init_on_an_empty_folder_adds_only_a_header(spark, scratch):
     open(existing, "w").close()
     header = [c for _, c in (tuple(r) for r in leads.lead_sheet_init(spark, "", target).collect())]
     assert header == list(leads.LEAD_SHEET_COLUMNS) and os.path.exists(existing)
+
+
+def test_index_fails_on_a_sheet_with_another_header(spark, scratch):
+    # A sheet made up for the test.
+    spark.createDataFrame([(2, "a")], "row_no long, lead_number string").write.parquet(os.path.join(scratch, "leads.parquet"))
+    with pytest.raises(ValueError):
+        leads.lead_sheet_index(spark, scratch)
+
+
+def test_sheet_that_cannot_be_read_stays_untouched(spark, scratch):
+    target = os.path.join(scratch, "leads.parquet")
+    os.makedirs(target)
+    with open(os.path.join(target, "part-0.parquet"), "w") as part:
+        part.write("not a table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        leads.ensure_sheet_header(spark, target, fmt="parquet")
+    assert os.listdir(target) == ["part-0.parquet"]
+
+
+def test_creation_day_needs_a_date_or_a_time_after_it(spark):
+    days = {"2023-01-02": "2023-01-02", "2023-01-02 10:20:30": "2023-01-02", "02-01-2023": "2023-01-02",
+            "2023-01-02 not set": None, "2023-01-02\n": None, "not set": None, None: None}
+    rows = spark.createDataFrame([(d,) for d in days], "d string").select("d", leads.created_day("d").cast("string"))
+    assert {r[0]: r[1] for r in rows.collect()} == days
