@@ -97,6 +97,18 @@ def test_repeated_passages_are_found_and_cut(spark, none):
     assert passages.repeated_passages(none).count() == 0
 
 
+def test_passages_are_found_beside_documents_that_have_their_parts(spark):
+    rng = random.Random(6)
+    parts = [[invented(rng, 30, 5000), invented(rng, 30, 5000)] for _ in range(20)]
+    # The parts also stand apart in many long documents, which share more seeds with every text.
+    rows = [(i, " ".join(f"{invented(rng, 20, 5000)} {part}" for part in rng.sample(sum(parts, []), 40))) for i in range(40)]
+    rows += [(100 + 2 * i + k, f"{invented(rng, 40, 5000)} {' '.join(both)} {invented(rng, 40, 5000)}")
+             for i, both in enumerate(parts) for k in range(2)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(row["doc_id"], row["source_id"]) for row in found if row["doc_id"] >= 100} == {
+        (101 + 2 * i, 100 + 2 * i) for i in range(20)}
+
+
 def test_benchmark_items_are_found(spark, docs, none):
     rng = random.Random(9)
     items = [(i, invented(rng, 20 + i, 3000)) for i in range(6)] + [(6, None), (7, "too short")]
