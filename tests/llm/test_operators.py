@@ -109,6 +109,21 @@ def test_passages_are_found_beside_documents_that_have_their_parts(spark):
         (101 + 2 * i, 100 + 2 * i) for i in range(20)}
 
 
+@pytest.mark.parametrize(("similarity", "least_found"), [(0.95, 99), (0.9, 98), (0.85, 98), (0.8, 95)])
+def test_edited_passages_are_found(spark, similarity, least_found):
+    rng = random.Random(7)
+    rows = []
+    for i in range(100):
+        passage = invented(rng, 100, 5000).split()
+        rows.append((i, f"{invented(rng, 40, 5000)} {' '.join(passage)} {invented(rng, 40, 5000)}"))
+        for at in rng.sample(range(1, 99), round(100 * (1 - similarity))):
+            passage[at] = "edited"
+        rows.append((100 + i, f"{invented(rng, 60, 5000)} {' '.join(passage)} {invented(rng, 20, 5000)}"))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    pairs = {(row["doc_id"], row["source_id"]) for row in found}
+    assert pairs <= {(100 + i, i) for i in range(100)} and len(pairs) >= least_found
+
+
 def test_benchmark_items_are_found(spark, docs, none):
     rng = random.Random(9)
     items = [(i, invented(rng, 20 + i, 3000)) for i in range(6)] + [(6, None), (7, "too short")]
