@@ -5,7 +5,7 @@ doubling of the table, without the other rows. Rows form one tree per group (for
 example per language), so that a group can be checked or replaced by itself; the
 groups' digests form the tree on top.
 
-Trees are worked on in blocks of at most ``2**BLOCK_LEVELS`` neighbouring digests.
+Trees are worked on in blocks of at most 4,096 neighbouring digests.
 A first pass reduces each block to its top digest, and again the blocks of these,
 until one digest is left. On the way back, the digests of each block meet the
 proof of its top in a cogroup, where their own proofs are completed and folded.
@@ -54,28 +54,28 @@ def fold(digest: str, proof: str, sides: str) -> str:
     return digest
 
 
-def _floors(digests: list[str], size: int) -> list[list[str]]:
+def _floors(digests: list[str], size: int, levels: int) -> list[list[str]]:
     """A block's digests, level by level up to its top, in a tree of ``size`` digests."""
     floors = [digests]
-    for _ in range(min(BLOCK_LEVELS, (size - 1).bit_length())):
+    for _ in range(min(levels, (size - 1).bit_length())):
         below = floors[-1]
         floors.append([_digest("".join(below[at:at + 2])) for at in range(0, len(below), 2)])
     return floors
 
 
-def _block_top(nodes: pd.DataFrame) -> pd.DataFrame:
+def _block_top(nodes: pd.DataFrame, levels: int) -> pd.DataFrame:
     nodes = nodes.sort_values("place")
     tree, place, size = (int(nodes[name].iloc[0]) for name in ("tree", "place", "size"))
-    top = _floors(nodes["leaf"].tolist(), size)[-1][0]
-    return pd.DataFrame({"tree": [tree], "place": [place >> BLOCK_LEVELS], "size": [-(-size >> BLOCK_LEVELS)],
+    top = _floors(nodes["leaf"].tolist(), size, levels)[-1][0]
+    return pd.DataFrame({"tree": [tree], "place": [place >> levels], "size": [-(-size >> levels)],
                          "key": [""], "leaf": [top], "received": [top]})
 
 
-def _finish_block(nodes: pd.DataFrame, outer: pd.DataFrame) -> pd.DataFrame:
+def _finish_block(nodes: pd.DataFrame, outer: pd.DataFrame, levels: int) -> pd.DataFrame:
     """Proofs of a block's digests up to the root, given the proof of the block's top."""
     nodes = nodes.sort_values("place")
     top = outer.iloc[0]
-    floors = _floors(nodes["leaf"].tolist(), int(nodes["size"].iloc[0]))
+    floors = _floors(nodes["leaf"].tolist(), int(nodes["size"].iloc[0]), levels)
     proofs, sides = [], []
     for at in range(len(nodes)):
         others, turns = [], []
@@ -113,31 +113,33 @@ def _placed(rows: DataFrame, within: list[str], order: list[str]) -> DataFrame:
             .withColumn("place", F.col("at") + F.col("shift")).drop("part", "at", "shift"))
 
 
-def _tiers(nodes: DataFrame) -> list[DataFrame]:
+def _tiers(nodes: DataFrame, levels: int) -> list[DataFrame]:
     """The given digests, the tops of their blocks, the tops of the blocks of these, up to one digest per tree."""
     tiers = [nodes]
     while len(tiers) == 1 or (tiers[-1].agg(F.max("size")).first()[0] or 1) > 1:
-        tiers.append(landed(tiers[-1].groupBy("tree", F.shiftright("place", BLOCK_LEVELS).alias("block"))
-                            .applyInPandas(_block_top, _NODE), "tops"))
+        tiers.append(landed(tiers[-1].groupBy("tree", F.shiftright("place", levels).alias("block"))
+                            .applyInPandas(lambda block: _block_top(block, levels), _NODE), "tops"))
     return tiers
 
 
-def _proven(tiers: list[DataFrame], tops: DataFrame) -> DataFrame:
+def _proven(tiers: list[DataFrame], tops: DataFrame, levels: int) -> DataFrame:
     """Proofs of the lowest tier's digests, given the proofs of the highest tier's."""
     for nodes in reversed(tiers[:-1]):
-        blocks = nodes.groupBy("tree", F.shiftright("place", BLOCK_LEVELS).alias("block"))
-        tops = blocks.cogroup(tops.groupBy("tree", "place")).applyInPandas(_finish_block, _PROVEN)
+        blocks = nodes.groupBy("tree", F.shiftright("place", levels).alias("block"))
+        tops = blocks.cogroup(tops.groupBy("tree", "place")).applyInPandas(
+            lambda block, outer: _finish_block(block, outer, levels), _PROVEN)
     return tops
 
 
-def manifest(rows: DataFrame, fields: list[str], order: str, group: str, received: dict[str, str] | None = None
-             ) -> DataFrame:
+def manifest(rows: DataFrame, fields: list[str], order: str, group: str, received: dict[str, str] | None = None,
+             block_levels: int = BLOCK_LEVELS) -> DataFrame:
     """Leaf digest, group digest, root digest and proof of every row, and the root to which a received copy leads.
 
     ``fields`` are hashed in this order. Within each value of ``group`` rows stand
     by ``order``, NULL first; groups stand by value, NULL first. ``received`` names,
     for some fields, the column that holds the value as a copy of the data has it:
-    where ``folded`` differs from ``root``, the copy's row was changed.
+    where ``folded`` differs from ``root``, the copy's row was changed. A task works
+    on up to ``2**block_levels`` digests, which changes no result.
 
     Returns ``key`` (the row's ``order`` value), ``leaf``, ``subroot``, ``root``,
     ``proof`` (the digests to join, 64 characters each, from the leaf up), ``sides``
@@ -159,13 +161,13 @@ def manifest(rows: DataFrame, fields: list[str], order: str, group: str, receive
     numbers = trees.select(F.col("group").alias("named"), F.col("place").alias("tree"))
     nodes = _placed(leaves.join(numbers, F.col("group").eqNullSafe(F.col("named"))).drop("group", "named"),
                     ["tree"], ["order", "leaf"]).withColumn("key", F.col("order").cast("string"))
-    tiers = _tiers(nodes)
+    tiers = _tiers(nodes, block_levels)
 
     subroots = tiers[-1].withColumn("place", F.col("tree")).withColumn("tree", F.lit(0).cast("long"))
-    crown = _tiers(subroots.withColumn("size", F.lit(trees.count())))
+    crown = _tiers(subroots.withColumn("size", F.lit(trees.count())), block_levels)
     root = crown[-1].select("tree", "place", F.lit("").alias("subroot"), F.col("leaf").alias("root"),
                             F.lit("").alias("proof"), F.lit("").alias("sides"))
-    tops = _proven(crown, root).select(F.col("place").alias("tree"), F.lit(0).cast("long").alias("place"),
-                                       F.col("leaf").alias("subroot"), "root", "proof", "sides")
-    return _proven(tiers, tops).select(F.col("key").cast(rows.schema[order].dataType).alias("key"), "leaf", "subroot",
-                                       "root", "proof", "sides", "folded")
+    tops = _proven(crown, root, block_levels).select(F.col("place").alias("tree"), F.lit(0).cast("long").alias("place"),
+                                                     F.col("leaf").alias("subroot"), "root", "proof", "sides")
+    return _proven(tiers, tops, block_levels).select(F.col("key").cast(rows.schema[order].dataType).alias("key"),
+                                                     "leaf", "subroot", "root", "proof", "sides", "folded")
