@@ -3,7 +3,7 @@
 The lead sheet is landed as a table with its sheet row number (``row_no``);
 later rows of the same lead id are updates. Lead-API responses are landed one
 row per request with the raw JSON body, and are unnested into one row per lead
-record with Spark's JSON functions (no Python per record).
+record.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from caresheet.functions.lead_json import parsed_leads
 from caresheet.functions.text import non_blank, sheet_key, strip_unicode, ten_digit_phone, trimmed_int
 from caresheet.sources.tables import LEAD_SHEET_COLUMNS, ClinicTables, table_path
 
@@ -25,14 +26,6 @@ LEAD_STAGES = range(1, 25)
 #: Earliest lead creation date the sync asks the CRM for.
 LEADS_FROM = dt.date(2021, 1, 1)
 
-_LEAD_DATA = "struct<lead_data: array<string>>"
-
-
-def lenient_json(spark: SparkSession) -> None:
-    """Read JSON objects with repeated keys the way common JSON parsers do: the last one wins."""
-    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
 
 # --------------------------------------------------------------------------- the sheet
 
@@ -203,39 +196,32 @@ def lead_phone_patient_match(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """200 responses with ``parsed`` (the lead_data elements as JSON text) and ``valid`` (the body parses)."""
-    ok = responses.where(F.col("status_code") == 200)
-    return (ok.withColumn("valid", F.try_parse_json("body").isNotNull())
-            .withColumn("elements", F.from_json("body", _LEAD_DATA).getField("lead_data")))
+    """200 responses with ``parsed``: their ``leads``, or NULL if the body is missing or not JSON."""
+    return responses.where(F.col("status_code") == 200).withColumn("parsed", parsed_leads("body"))
 
 
-def unnest_responses(responses: DataFrame) -> DataFrame:
-    """One row per lead record of every successful, parseable response.
+def unnest_responses(responses: DataFrame, *keep: str) -> DataFrame:
+    """One row per lead record of every successful, parseable response, with the columns of the response to ``keep``.
 
-    ``fields`` maps each top-level key of the record to its value: text as
-    is, numbers and booleans as JSON text, nested objects and arrays as
-    compact JSON, JSON null as NULL. A record that is not an object gives an
+    ``fields`` maps each top-level key of the record, in document order, to its
+    value: text as is, numbers and booleans as they are written, nested objects and
+    arrays as compact JSON, null as NULL. A record that is not an object gives an
     empty map.
     """
-    parsed = parse_responses(responses).where(F.col("valid"))
-    records = parsed.select("request_id", "stage_id", "page_offset",
-                            F.posexplode("elements").alias("position", "element"))
-    fields = F.coalesce(F.from_json("element", "map<string,string>"), F.create_map().cast("map<string,string>"))
-    return records.select("request_id", "stage_id", "page_offset", F.col("position").cast("int"),
-                          fields.alias("fields"), "element")
+    keep = keep or ("request_id", "stage_id", "page_offset")
+    records = parse_responses(responses).select(*keep, F.posexplode("parsed.leads").alias("position", "fields"))
+    return records.select(*keep, F.col("position").cast("int"), "fields")
 
 
 def unparseable_responses(responses: DataFrame) -> DataFrame:
     """Successful (200) responses whose body is missing or does not parse as JSON."""
-    return parse_responses(responses).where(~F.col("valid")).select("request_id", "stage_id", "page_offset",
-                                                                     "fetched_at", "body")
+    return parse_responses(responses).where("parsed IS NULL").select("request_id", "stage_id", "page_offset",
+                                                                      "fetched_at", "body")
 
 
 def lead_response_unnest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed lead-API responses as one row per lead record."""
-    lenient_json(spark)
-    records = unnest_responses(ClinicTables(spark, source_dir).lead_responses)
-    return records.drop("element")
+    return unnest_responses(ClinicTables(spark, source_dir).lead_responses)
 
 
 def first_lead_keys(spark: SparkSession, responses: DataFrame) -> DataFrame:
@@ -246,43 +232,31 @@ def first_lead_keys(spark: SparkSession, responses: DataFrame) -> DataFrame:
     """
     records = unnest_responses(responses).where(
         (F.col("position") == 0) & F.col("stage_id").between(min(LEAD_STAGES), max(LEAD_STAGES)))
-    chosen = records.agg(F.min_by("element", F.struct("stage_id", "page_offset", "request_id")).alias("element"),
-                         F.count(F.lit(1)).alias("n")).first()
-    if chosen is None or chosen["n"] == 0:
+    first = F.min_by(F.map_keys("fields"), F.struct("stage_id", "page_offset", "request_id"))
+    keys = records.agg(first.alias("keys")).first()["keys"]
+    if keys is None:
         raise LookupError("no lead found in stages 1 to 24")
-    element = spark.createDataFrame([(chosen["element"],)], "element string")
-    return element.select(F.posexplode(F.json_object_keys("element")).alias("position", "key_name")).select(
-        (F.col("position") + 1).cast("int").alias("position"), "key_name")
+    return spark.createDataFrame(list(enumerate(keys, 1)), "position int, key_name string")
 
 
 def lead_key_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Field names of the first lead found when scanning stages 1 to 24 in order."""
-    lenient_json(spark)
     return first_lead_keys(spark, ClinicTables(spark, source_dir).lead_responses)
 
 
 def key_inventory(responses: DataFrame) -> DataFrame:
     """Per top-level key: records having it, records where it is null, first position, stages.
 
-    A key repeated inside one record counts once, at its first position; that
-    is resolved inside each row with array functions, so the only shuffle is
-    the final per-key aggregation, combined on the map side.
+    The only shuffle is the final per-key aggregation, combined on the map side.
     """
-    records = unnest_responses(responses).withColumn("_keys", F.json_object_keys("element"))
-    keys = records.select("stage_id", "fields", "_keys",
-                          F.explode(F.array_distinct("_keys")).alias("key_name"))
-    per_record = keys.select(
-        "key_name", "stage_id",
-        F.array_position(F.col("_keys"), F.col("key_name")).cast("int").alias("position"),
-        F.element_at("fields", F.col("key_name")).isNull().cast("int").alias("is_null"))
+    per_record = unnest_responses(responses).select("stage_id", F.posexplode("fields").alias("place", "key_name", "value"))
     return (per_record.groupBy("key_name")
-            .agg(F.count(F.lit(1)).alias("records"), F.sum("is_null").cast("long").alias("null_records"),
-                 F.min("position").alias("first_position"), F.countDistinct("stage_id").alias("stages")))
+            .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("value").isNull(), 1)).alias("null_records"),
+                 (F.min("place") + 1).alias("first_position"), F.countDistinct("stage_id").alias("stages")))
 
 
 def lead_key_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every top-level key across all landed lead records, with how often and where it appears."""
-    lenient_json(spark)
     return key_inventory(ClinicTables(spark, source_dir).lead_responses)
 
 

@@ -34,14 +34,14 @@ def _epoch_day(col: Column | str) -> Column:
     return F.datediff(F.col(col) if isinstance(col, str) else col, F.lit(_EPOCH))
 
 
-def _fit(train: DataFrame, features: list[str]):
+def fit_logistic(train: DataFrame, features: list[str]):
     assembler = VectorAssembler(inputCols=features, outputCol="raw", handleInvalid="keep")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True)
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)
     return Pipeline(stages=[assembler, scaler, model]).fit(train)
 
 
-def _probability(scored: DataFrame) -> Column:
+def probability(scored: DataFrame) -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
@@ -161,7 +161,7 @@ def _renewal_model(t: ClinicTables, cutoff: dt.date):
     labelled = renewal_labels(t.plans).where(F.col("enrollment_date").isNotNull())
     known = labelled.where(F.date_add("due_date", GRACE_DAYS) < F.lit(cutoff))
     train = plan_features(t, known, cutoff).drop("label").join(known.select("_id", "label"), "_id")
-    return _fit(train, PLAN_FEATURES)
+    return fit_logistic(train, PLAN_FEATURES)
 
 
 def score_renewals(t: ClinicTables, as_of: dt.date) -> DataFrame:
@@ -170,7 +170,7 @@ def score_renewals(t: ClinicTables, as_of: dt.date) -> DataFrame:
     due_soon = due_soon.where(F.col("due_date").between(F.lit(as_of),
                                                         F.lit(as_of + dt.timedelta(days=SCORING_HORIZON_DAYS))))
     scored = model.transform(plan_features(t, due_soon, as_of))
-    return scored.select("_id", "patient_id", _probability(scored).alias("renewal_probability"))
+    return scored.select("_id", "patient_id", probability(scored).alias("renewal_probability"))
 
 
 def renewal_quality(spark: SparkSession, source_dir: str, as_of=None) -> float:
@@ -183,7 +183,7 @@ def renewal_quality(spark: SparkSession, source_dir: str, as_of=None) -> float:
     held_out = labelled.where(F.col("due_date").between(F.lit(cutoff), F.lit(day - dt.timedelta(days=91))))
     scored = model.transform(plan_features(t, held_out, day).drop("label")).join(
         held_out.select("_id", "label"), "_id")
-    return auc(scored.withColumn("score", _probability(scored)))
+    return auc(scored.withColumn("score", probability(scored)))
 
 
 def plan_renewal_propensity(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -244,7 +244,7 @@ def _absence_model(sessions: DataFrame, before: dt.date):
     examples = (history.where(F.col("is_absent").isNotNull())
                 .select("patient_id", "session_date", F.col("is_absent").cast("int").alias("label"))
                 .join(feats, ["patient_id", "session_date"]))
-    return _fit(examples, SESSION_FEATURES), examples
+    return fit_logistic(examples, SESSION_FEATURES), examples
 
 
 def score_absence(sessions: DataFrame, as_of: dt.date) -> DataFrame:
@@ -253,7 +253,7 @@ def score_absence(sessions: DataFrame, as_of: dt.date) -> DataFrame:
     rows = known.unionByName(_scoring_rows(sessions, as_of))
     feats = session_history_features(rows).where(F.col("session_date") == F.lit(as_of))
     scored = model.transform(feats)
-    return scored.select("patient_id", _probability(scored).alias("absence_probability"))
+    return scored.select("patient_id", probability(scored).alias("absence_probability"))
 
 
 def absence_quality(spark: SparkSession, source_dir: str, as_of=None) -> tuple[float, float, float]:

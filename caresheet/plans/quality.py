@@ -224,7 +224,10 @@ def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 #: Tables covered by the repeated-row report.
-REPEAT_TABLES = tuple(SCHEMAS)
+REPEAT_TABLES = (
+    "patient_registration", "patient_rpp_registration", "patient_appointment", "patient_rpp_assignment",
+    "patient_prescription", "patient_provision_diagnosis_treatment", "patient_csr_terms", "patient_feedback",
+    "patient_session", "leads", "lead_responses")
 
 
 def duplicate_row_report(spark: SparkSession, source_dir: str) -> DataFrame:

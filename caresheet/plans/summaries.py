@@ -202,14 +202,16 @@ def hospital_monthly_kpis(spark: SparkSession, source_dir: str, as_of=None) -> D
 
 
 def csr_share_by_hospital(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Monthly share of CSR rows in the feedback and session reports."""
+    """Monthly share of CSR rows in the feedback and session reports, per hospital; sessions record none."""
     t = ClinicTables(spark, source_dir)
     day = t.report_date(as_of)
     fb = feedback_rows(t.feedback, t.registration, t.csr_terms, day).select(
-        F.lit("feedback").alias("source"), month_of("feedback_date").alias("month"), "category_type")
+        F.lit("feedback").alias("source"), month_of("feedback_date").alias("month"), "hosp_name",
+        "category_type")
     ss = session_rows(t.sessions, t.registration, t.csr_terms, day).select(
-        F.lit("sessions").alias("source"), month_of("session_date").alias("month"), "category_type")
-    out = (fb.unionByName(ss).groupBy("source", "month")
+        F.lit("sessions").alias("source"), month_of("session_date").alias("month"),
+        F.lit(None).cast("string").alias("hosp_name"), "category_type")
+    out = (fb.unionByName(ss).groupBy("source", "month", "hosp_name")
            .agg(F.count(F.lit(1)).alias("rows"), _count_if(F.col("category_type") == "CSR").alias("csr"),
                 _count_if(F.col("category_type") == "Regular").alias("regular")))
     return out.withColumn("csr_share", F.col("csr") / F.col("rows"))
@@ -344,12 +346,12 @@ SELECT month, hosp_name, CAST(sum(v) AS BIGINT) AS visits,
 FROM u GROUP BY ALL""",
         "csr_share_by_hospital": f"""
 WITH u AS (
-  SELECT 'feedback' AS source, CAST(date_trunc('month', feedback_date) AS DATE) AS month, category_type
+  SELECT 'feedback' AS source, CAST(date_trunc('month', feedback_date) AS DATE) AS month, hosp_name, category_type
   FROM feedback_report
   UNION ALL
-  SELECT 'sessions', CAST(date_trunc('month', session_date) AS DATE), category_type FROM session_report
+  SELECT 'sessions', CAST(date_trunc('month', session_date) AS DATE), NULL, category_type FROM session_report
 )
-SELECT source, month, count(*) AS rows, count(*) FILTER (WHERE category_type = 'CSR') AS csr,
+SELECT source, month, hosp_name, count(*) AS rows, count(*) FILTER (WHERE category_type = 'CSR') AS csr,
        count(*) FILTER (WHERE category_type = 'Regular') AS regular,
        count(*) FILTER (WHERE category_type = 'CSR') / count(*) AS csr_share
 FROM u GROUP BY ALL""",

@@ -27,7 +27,7 @@ from pyspark.sql.types import (BooleanType, DateType, IntegerType, LongType, Map
 
 from caresheet.functions.dates import day_of
 from caresheet.functions.text import non_blank
-from caresheet.plans.leads import lenient_json, unnest_responses
+from caresheet.plans.leads import unnest_responses, unparseable_responses
 from caresheet.session import work_root
 from caresheet.sources.batches import AppendLog, KeyedTable, file_order_stream
 from caresheet.sources.tables import SCHEMAS, resolve_table
@@ -211,17 +211,14 @@ LANDED_LEADS_SCHEMA = StructType([
 def stream_lead_landing(spark: SparkSession, feed: str, landed: str, quarantine: str, checkpoint: str,
                         max_files_per_trigger: int | None = None):
     """Unnest arriving lead-API responses into a landed table; unparseable 200s go to quarantine."""
-    lenient_json(spark)
     records_log, bad_log = AppendLog(spark, landed), AppendLog(spark, quarantine)
     stream = file_order_stream(spark, feed, SCHEMAS["lead_responses"], max_files_per_trigger)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            records = unnest_responses(batch).drop("element")
-            bad = (batch.where((F.col("status_code") == 200) & F.try_parse_json("body").isNull())
-                   .select("request_id", "stage_id", "page_offset", "fetched_at", "body"))
-            bad_log.write(bad, batch_id)
+            records = unnest_responses(batch)
+            bad_log.write(unparseable_responses(batch), batch_id)
             records_log.write(records, batch_id)
         finally:
             batch.unpersist()

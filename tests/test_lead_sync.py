@@ -6,6 +6,7 @@ import json
 import pytest
 
 from caresheet.plans import lead_sync
+from caresheet.sources.published import PublishedTarget
 from tests.builder import ts, write_tables
 
 # Sheet rows and API responses below are made up for the test.
@@ -59,7 +60,7 @@ def _page(sweep, stage, offset, ids, status=200):
 def test_prune_trusts_complete_sweeps_only(spark, scratch, second, kept):
     first = [_page(1, 1, 0, [11]), _page(1, 1, 1, [12]), _page(1, 1, 2, []), _page(1, 2, 0, [])]
     folder = write_tables(spark, scratch, {"leads": SHEET, "lead_sweep_pages": first + second})
-    assert sorted(r.row_no for r in lead_sync.lead_sheet_prune_removed(spark, folder).collect()) == kept
+    assert sorted(r.row_no for r in lead_sync.lead_sheet_prune_removed(spark, folder, stages=(1, 2)).collect()) == kept
 
 
 def test_row_numbers_are_consecutive_across_partitions(spark):
@@ -78,5 +79,43 @@ def test_stage_moves_compare_complete_sweeps(spark, scratch):
     pages = [page(1, 1, 1, ["a", "b", " "]), page(2, 1, 2, ["c"]), page(3, 2, 1, ["a"]), page(4, 2, 2, [], status=500),
              page(5, 3, 1, ["a", "d"]), page(6, 3, 2, ["b", "d"])]
     write_tables(spark, scratch, {"lead_sweep_pages": pages})
-    got = {tuple(r) for r in lead_sync.lead_stage_moves(spark, scratch).collect()}
+    got = {tuple(r) for r in lead_sync.lead_stage_moves(spark, scratch, stages=(1, 2)).collect()}
     assert got == {(3, 1, 1, 1), (3, 1, 2, 1), (3, 2, None, 1), (3, None, 2, 1)}
+
+
+def _record_page(sweep, stage, records, offset=0):
+    return {**_page(sweep, stage, offset, []), "page_limit": 5, "body": json.dumps({"lead_data": records})}
+
+
+def test_refresh_updates_appends_and_deletes_in_one_run(spark, scratch):
+    # Leads made up for the test: 11 is gone from the second sweep, 12 has moved, 40 and 41 are new, 42 came and went.
+    pages = [_record_page(1, 1, [{"lead_id": 11}, {"id": "12 ", "name": "First"}, {"lead_id": 42}]), _record_page(1, 2, []),
+             _record_page(2, 1, [{"lead_id": 41}]), _record_page(2, 2, [{"lead_id": 12, "lead_name": "Moved", "stage_id": 2},
+                                                                        {"lead_id": None, "id": "40", "source": "Website"}])]
+    folder = write_tables(spark, f"{scratch}/landed", {"leads": SHEET, "lead_sweep_pages": pages})
+    want = {3: (" 12 ", "Moved", "2"), 5: ("", "No Id", None), 6: ("41", None, None), 7: ("40", None, None)}
+
+    def refreshed(target=None):
+        rows = lead_sync.lead_sheet_refresh(spark, folder, target, stages=(1, 2)).orderBy("row_no").collect()
+        return rows, {r.row_no: (r.lead_id, r.lead_name, r.lead_stage) for r in rows}
+
+    assert refreshed()[1] == want
+    first, rows = refreshed(f"{scratch}/sheet")
+    assert rows == want
+    assert refreshed(f"{scratch}/sheet")[0] == first
+
+
+def test_refresh_of_an_empty_sheet_writes_header_and_leads(spark, scratch):
+    pages = [_record_page(1, 1, [{"lead_id": 7, "lead_name": "Made Up"}]), _record_page(1, 2, [])]
+    folder = write_tables(spark, scratch, {"lead_sweep_pages": pages})
+    rows = lead_sync.lead_sheet_refresh(spark, folder, stages=(1, 2)).collect()
+    assert [(r.row_no, r.lead_id, r.lead_name) for r in rows] == [(2, "7", "Made Up")]
+
+
+def test_refresh_fails_on_another_header_and_keeps_the_sheet(spark, scratch):
+    folder = write_tables(spark, f"{scratch}/landed", {"lead_sweep_pages": []})
+    target = PublishedTarget(spark, f"{scratch}/sheet", fmt="parquet")
+    target.publish(spark.createDataFrame([(2, "1")], "row_no long, other string"))
+    with pytest.raises(ValueError, match="header"):
+        lead_sync.lead_sheet_refresh(spark, folder, f"{scratch}/sheet")
+    assert len(target.published_versions()) == 1

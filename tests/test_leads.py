@@ -95,6 +95,25 @@ def test_unnest_matches_python_json(spark, data_root, folder):
     assert got == _python_unnest(os.path.join(src, "lead_responses.parquet"))
 
 
+def test_records_keep_types_and_number_text(spark, scratch):
+    # Bodies made up for the test.
+    bodies = [
+        '{"lead_data": [{"a": 1.50, "b": 1E3, "c": {"x" : 1.50, "y": [1, "\\u00e9\\n"]}, "d": true, "e": null, "a": -0}]}',
+        '{"lead_data": ["{\\"a\\": 1}", 5, null, [1], {}]}',
+        '{"lead_data": [{"a": 1}]} trailing',
+        '{"lead_data": [{"a": 1}]}{"lead_data": []}',
+        '{"lead_data": [{"a": NaN}]}',
+        '{"lead_data": [{"a": "\\ud83d"}], "count": 12345678901234567890123.10}',
+        '{"lead_data": {"a": 1}}', "[1]", "", None]
+    write_tables(spark, scratch, {"lead_responses": [
+        {"request_id": i, "stage_id": 1, "page_offset": 0, "status_code": 200, "body": body} for i, body in enumerate(bodies)]})
+    got = {(r.request_id, r.position): r.fields for r in leads.lead_response_unnest(spark, scratch).collect()}
+    assert got == {(0, 0): {"a": "-0", "b": "1E3", "c": '{"x":1.50,"y":[1,"é\\n"]}', "d": "true", "e": None},
+                   **{(1, i): {} for i in range(5)}, (5, 0): {"a": "?"}}
+    responses = spark.read.parquet(os.path.join(scratch, "lead_responses.parquet"))
+    assert sorted(r.request_id for r in leads.unparseable_responses(responses).collect()) == [2, 3, 4, 8, 9]
+
+
 def test_key_inventory_matches_python(spark, sf01):
     inv = {}
     for r in pq.read_table(os.path.join(sf01, "lead_responses.parquet")).to_pylist():
