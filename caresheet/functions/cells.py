@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DecimalType, DoubleType, FloatType,
                                IntegralType, StructType, TimestampNTZType, TimestampType)
 
+from caresheet.functions.text import strip_unicode
+
 #: Whole-cell texts that a spreadsheet export treats as missing values.
 MISSING_TEXT = ("nan", "None", "NaT", "inf", "-inf")
 
@@ -34,6 +36,18 @@ def protected_digits(col: Column | str) -> Column:
     return F.when(c.isNull(), F.lit("")).otherwise(F.concat(F.lit("'"), c.cast("string")))
 
 
+def protected_text(col: Column | str) -> Column:
+    """Text prefixed with an apostrophe, so a spreadsheet keeps digits as text; '' when missing."""
+    c = _c(col)
+    return F.when(c.isNull() | c.isin("", "nan", "None"), F.lit("")).otherwise(F.concat(F.lit("'"), c))
+
+
+def text_number(col: Column | str) -> Column:
+    """The whole number that text holds between white space, of up to 18 digits; NULL when it is none."""
+    digits = strip_unicode(col)
+    return F.when(digits.rlike(r"^[0-9]{1,18}\z"), digits.try_cast("long"))
+
+
 def blank_missing(col: Column | str, missing: tuple[str, ...] = MISSING_TEXT) -> Column:
     """Text with NULL and the whole-cell missing markers turned into ''; other text unchanged."""
     c = _c(col).cast("string")

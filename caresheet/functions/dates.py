@@ -45,3 +45,12 @@ def month_of(col: Column | str) -> Column:
 def day_of(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     return c.cast("date")
+
+
+def text_day(col: Column | str) -> Column:
+    """Day that text holds, as 'YYYY-MM-DD' (optionally followed by a time) or 'DD-MM-YYYY'; NULL for other text."""
+    c = F.col(col) if isinstance(col, str) else col
+    iso = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?\z")
+    day_first = c.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z")
+    return (F.when(iso, F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
+            .when(day_first, F.try_to_date(c, "dd-MM-yyyy")))

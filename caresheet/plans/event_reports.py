@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from caresheet.functions.dates import day_window
 from caresheet.functions.labels import category
 from caresheet.operators.relational import repeat_rows
+from caresheet.operators.sheets import feedback_cells, session_cells
 from caresheet.plans.lookups import csr_record_counts
+from caresheet.sources.published import publish_sheet
 from caresheet.sources.tables import ClinicTables
 
 #: Months of events the reports cover, plus the month to date.
@@ -53,13 +55,17 @@ def session_rows(sessions: DataFrame, registration: DataFrame, csr_terms: DataFr
         *SESSION_REPORT_COLUMNS)
 
 
-def feedback_report(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Feedback of the 12-month window tagged Regular or CSR (typed)."""
+def feedback_report(spark: SparkSession, source_dir: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Feedback of the 12-month window tagged Regular or CSR (typed); published at ``target``, if given."""
     t = ClinicTables(spark, source_dir)
-    return feedback_rows(t.feedback, t.registration, t.csr_terms, t.report_date(as_of))
+    report = feedback_rows(t.feedback, t.registration, t.csr_terms, t.report_date(as_of))
+    publish_sheet(feedback_cells(report), target)
+    return report
 
 
-def session_report(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Therapy sessions of the 12-month window tagged Regular or CSR (typed)."""
+def session_report(spark: SparkSession, source_dir: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Therapy sessions of the 12-month window tagged Regular or CSR (typed); published at ``target``, if given."""
     t = ClinicTables(spark, source_dir)
-    return session_rows(t.sessions, t.registration, t.csr_terms, t.report_date(as_of))
+    report = session_rows(t.sessions, t.registration, t.csr_terms, t.report_date(as_of))
+    publish_sheet(session_cells(report), target)
+    return report

@@ -1,69 +1,39 @@
-"""Spreadsheet-ready forms of the four reports.
+"""Spreadsheet-ready forms of the four reports, published whole where a target is given.
 
-Each report has an export profile: which dates become day-first text, which
-integer ids must stay text in a spreadsheet (so a phone is not shown as
-9.0E+09), and how the remaining cells are typed. The profile is a single
-projection over the typed report, so exporting adds no pass over the data.
+An empty result publishes its header alone, except for visits, whose previous
+output then stays. A failed run leaves the previous output as it was.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caresheet.functions.cells import all_text, day_first, protected_digits, typed_cell
+from caresheet.operators.sheets import feedback_cells, plan_cells, session_cells, visit_cells
 from caresheet.plans.event_reports import feedback_report, session_report
 from caresheet.plans.plan_report import plan_lifecycle_report
 from caresheet.plans.visit_report import visit_report
+from caresheet.sources.published import publish_sheet
 
 
-def sheet_cells(df: DataFrame, day_first_columns=(), text_id_columns=()) -> DataFrame:
-    """Typed spreadsheet cells for every column of ``df``, in order."""
-    cols = []
-    for field in df.schema.fields:
-        if field.name in day_first_columns:
-            cols.append(day_first(field.name).alias(field.name))
-        elif field.name in text_id_columns:
-            cols.append(protected_digits(field.name).alias(field.name))
-        else:
-            cols.append(typed_cell(field.name, field.dataType).alias(field.name))
-    return df.select(*cols)
-
-
-def plan_cells(report: DataFrame) -> DataFrame:
-    """Plan report cells: day-first dates, phone and reference ids kept as text, numbers typed."""
-    return sheet_cells(report, day_first_columns=("enrollment_date", "due_date"),
-                       text_id_columns=("mobile_number", "patient_ref_id"))
-
-
-def feedback_cells(report: DataFrame) -> DataFrame:
-    """Feedback report cells: day-first date, absence as 1/0, numbers typed."""
-    return sheet_cells(report, day_first_columns=("feedback_date",))
-
-
-def session_cells(report: DataFrame) -> DataFrame:
-    """Session report cells: day-first date, absence as 1/0, numbers typed."""
-    return sheet_cells(report, day_first_columns=("session_date",))
-
-
-def visit_cells(report: DataFrame) -> DataFrame:
-    """Visit report cells: every value text, ISO dates, missing values blank."""
-    return report.select(*all_text(report.schema))
+def _exported(cells: DataFrame, target: str | None, keep_previous_when_empty: bool = False) -> DataFrame:
+    publish_sheet(cells, target, keep_previous_when_empty)
+    return cells
 
 
-def plan_report_export(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return plan_cells(plan_lifecycle_report(spark, source_dir, as_of))
+def plan_report_export(spark: SparkSession, source_dir: str, as_of=None, target: str | None = None) -> DataFrame:
+    return _exported(plan_cells(plan_lifecycle_report(spark, source_dir, as_of)), target)
 
 
-def visit_report_export(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return visit_cells(visit_report(spark, source_dir, as_of))
+def visit_report_export(spark: SparkSession, source_dir: str, as_of=None, target: str | None = None) -> DataFrame:
+    return _exported(visit_cells(visit_report(spark, source_dir, as_of)), target, keep_previous_when_empty=True)
 
 
-def feedback_report_export(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return feedback_cells(feedback_report(spark, source_dir, as_of))
+def feedback_report_export(spark: SparkSession, source_dir: str, as_of=None, target: str | None = None) -> DataFrame:
+    return _exported(feedback_cells(feedback_report(spark, source_dir, as_of)), target)
 
 
-def session_report_export(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    return session_cells(session_report(spark, source_dir, as_of))
+def session_report_export(spark: SparkSession, source_dir: str, as_of=None, target: str | None = None) -> DataFrame:
+    return _exported(session_cells(session_report(spark, source_dir, as_of)), target)
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caresheet.functions.dates import day_of
+from caresheet.functions.dates import day_of, text_day
 from caresheet.functions.text import folded, non_blank, ten_digit_phone
-from caresheet.plans.lead_sync import lead_field, lead_id, page_records, swept_pages
+from caresheet.plans.lead_sync import lead_field, lead_id, lead_sheet_refresh, page_records, swept_pages
+from caresheet.plans.leads import latest_leads
 from caresheet.plans.propensity import auc, fit_logistic, probability
 from caresheet.sources.tables import ClinicTables
 
@@ -71,6 +72,25 @@ def lead_conversion_by_source(spark: SparkSession, source_dir: str) -> DataFrame
     return conversions(current_leads(swept_pages(spark, source_dir)), phone_facts(ClinicTables(spark, source_dir)))
 
 
+def lead_call_list(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
+    """Phones to ring back by the report date: leads of the refreshed sheet whose callback day has come.
+
+    Each phone is listed once, with its latest sheet row, unless a patient with
+    that phone has already come for a visit.
+    """
+    t = ClinicTables(spark, source_dir)
+    day = t.report_date(as_of)
+    callback = text_day("nextcallback_at")
+    due = (latest_leads(lead_sheet_refresh(spark, source_dir)).withColumn("phone", ten_digit_phone("lead_phone"))
+           .where(F.col("phone").isNotNull() & (callback <= F.lit(day))))
+    came = (_visits(t).where(F.col("visit_day") <= F.lit(day)).select("patient_id").distinct()
+            .join(_patient_phones(t), "patient_id").select("phone"))
+    return (due.join(came, "phone", "left_anti").groupBy("phone")
+            .agg(F.min(callback).alias("due_since"), F.count("*").alias("leads"),
+                 F.max_by(F.struct("lead_id", "lead_name", "comments"), "row_no").alias("latest"))
+            .select("phone", "due_since", "leads", "latest.*"))
+
+
 # --------------------------------------------------------------------------- who will come
 
 LEAD_FEATURES = ["source_rate", "has_phone", "earlier_visits", "days_since_visit", "booked"]

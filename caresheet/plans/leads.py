@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from caresheet.functions.dates import text_day
 from caresheet.functions.lead_json import parsed_leads
 from caresheet.functions.text import non_blank, sheet_key, strip_unicode, ten_digit_phone, trimmed_int
+from caresheet.operators.sheets import lead_cells
+from caresheet.sources.published import publish_sheet
 from caresheet.sources.tables import LEAD_SHEET_COLUMNS, ClinicTables, table_path
 
 LOG = logging.getLogger(__name__)
@@ -48,6 +51,13 @@ def lead_sheet_latest(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_leads(ClinicTables(spark, source_dir).leads)
 
 
+def lead_sheet_publish(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """The lead sheet for people to read: one line per lead, in the sheet's columns; published at ``target``, if given."""
+    cells = lead_cells(lead_sheet_latest(spark, source_dir).select(*LEAD_SHEET_COLUMNS))
+    publish_sheet(cells, target)
+    return cells
+
+
 def check_sheet_header(columns: list[str]) -> None:
     """Fail unless the sheet's columns are exactly the eleven lead columns, in order."""
     sheet = [c for c in columns if c != "row_no"]
@@ -133,15 +143,6 @@ def lead_sheet_init(spark: SparkSession, source_dir: str, target: str | None = N
     return _header_frame(spark, columns)
 
 
-def created_day(col: Column | str) -> Column:
-    """Creation day of a lead from 'YYYY-MM-DD' (optionally followed by a time) or 'DD-MM-YYYY'."""
-    c = F.col(col) if isinstance(col, str) else col
-    iso = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?)?\z")
-    day_first = c.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z")
-    return (F.when(iso, F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd"))
-            .when(day_first, F.try_to_date(c, "dd-MM-yyyy")))
-
-
 def _stage(col: str = "lead_stage") -> Column:
     return trimmed_int(col)
 
@@ -151,7 +152,7 @@ def leads_in_stage_range(spark: SparkSession, source_dir: str, as_of=None) -> Da
     t = ClinicTables(spark, source_dir)
     to_date = t.report_date(as_of)
     stage = _stage()
-    day = created_day("lead_created_at")
+    day = text_day("lead_created_at")
     return t.leads.where(stage.between(min(LEAD_STAGES), max(LEAD_STAGES))
                          & day.between(F.lit(LEADS_FROM), F.lit(to_date)))
 

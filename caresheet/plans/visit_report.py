@@ -18,7 +18,9 @@ from caresheet.functions.dates import day_of, timestamp_day_window
 from caresheet.functions.labels import visit_kind, yes_no
 from caresheet.functions.text import non_blank, real_patient_name
 from caresheet.operators.relational import exclude_matching, keep_one_per_group
+from caresheet.operators.sheets import visit_cells
 from caresheet.plans.lookups import first_visit_day, prescription_flag
+from caresheet.sources.published import publish_sheet
 from caresheet.sources.tables import ClinicTables
 
 #: Months of visits the report covers, plus the month to date.
@@ -81,7 +83,9 @@ def finish_visits(candidates: DataFrame) -> DataFrame:
         yes_no(F.col("suggest_rpp")).alias("is_suggest_rpp"))
 
 
-def visit_report(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """The visit report (typed); see :mod:`caresheet.plans.exports` for its published form."""
+def visit_report(spark: SparkSession, source_dir: str, as_of=None, target: str | None = None) -> DataFrame:
+    """The visit report (typed); its spreadsheet form replaces the output at ``target``, if given, unless it is empty."""
     t = ClinicTables(spark, source_dir)
-    return visit_rows(t.appointments, t.registration, t.csr_terms, t.prescriptions, t.report_date(as_of))
+    report = visit_rows(t.appointments, t.registration, t.csr_terms, t.prescriptions, t.report_date(as_of))
+    publish_sheet(visit_cells(report), target, keep_previous_when_empty=True)
+    return report

@@ -13,11 +13,14 @@ retention decision, not the job's.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+LOG = logging.getLogger(__name__)
+
 #: Marker written into a version folder once that version is the published output.
 PUBLISHED_MARKER = "_PUBLISHED"
 
@@ -130,3 +133,10 @@ class PublishedTarget:
             return PublishResult(rows=0, version=None, published=False)
         fs.touch(fs.path(version, PUBLISHED_MARKER))
         return PublishResult(rows=rows, version=version, published=True)
+
+
+def publish_sheet(cells: DataFrame, target: str | None, keep_previous_when_empty: bool = False) -> None:
+    """Replace the sheet at ``target`` by ``cells`` and log how many rows it has; nothing happens without a target."""
+    if target:
+        result = PublishedTarget(cells.sparkSession, target).publish(cells, keep_previous_when_empty)
+        LOG.info("%s: %d rows", target, result.rows)

@@ -8,6 +8,7 @@ from caresheet.functions.casts import digits_to_bigint, money_to_bigint
 from caresheet.functions.cells import as_text_cell, day_first, protected_digits, typed_cell
 from caresheet.functions.dates import month_start
 from caresheet.functions.text import real_patient_name, sheet_key, ten_digit_phone
+from caresheet.operators import sheets
 
 
 def test_month_start():
@@ -92,3 +93,10 @@ def test_previous_rows_orders_within_and_across_days(spark):
            for r in previous_rows(df, "patient_id", "enrollment_date", "_id", "due_date").collect()}
     assert out == {"a": (None, None, 2), "b": (d(2024, 1, 1), None, 2), "c": (d(2024, 1, 1), d(2024, 2, 1), 3),
                    "z": (None, None, 1)}
+
+
+def test_sheet_cells_read_dates_and_numbers_from_text(spark):
+    rows = [("2025-01-31 10:00:00", " 12\t", "0981"), ("31-01-2025", "1.5", "nan"), ("2025-02-30", "x", ""), (None, None, None)]
+    table = spark.createDataFrame(rows, "day string, n string, phone string")
+    got = sheets.sheet_cells(table, day_first_columns=["day"], text_id_columns=["phone"], number_columns=["n"]).collect()
+    assert [tuple(r) for r in got] == [("31-01-2025", 12, "'0981"), ("31-01-2025", None, ""), ("", None, ""), ("", None, "")]

@@ -116,3 +116,18 @@ def test_history_uses_earlier_facts_only(spark, scratch):
     got = {r["lead_id"]: (r["next_visit"], round(2.718281828 ** r["earlier_visits"]) - 1, r["booked"], r["label"]) for r in rows}
     assert got == {"a": (d("2025-01-10"), 1, 1.0, 1), "b": (d("2025-01-05"), 0, 0.0, 1), "c": (None, 3, 0.0, 0),
                    "d": (None, 0, 0.0, 0)}
+
+
+def test_call_list_has_each_due_phone_once(spark, scratch):
+    # Leads made up for the test: rows 2 and 4 share a phone, 5 is due later, 6 has been here, 7 has no valid phone.
+    rows = [(2, "a", "9811111111", "2025-01-05"), (3, "b", "9822222222", "not set"), (4, "c", "+91 9811111111", "03-01-2025"),
+            (5, "d", "9833333333", "2025-02-01"), (6, "e", "9844444444", "2025-01-01"), (7, "f", "12", "2025-01-01")]
+    write_tables(spark, scratch, {
+        "leads": [{"row_no": n, "lead_id": i, "lead_name": i.upper(), "lead_phone": phone, "nextcallback_at": day, "comments": None}
+                  for n, i, phone, day in rows],
+        "patient_registration": [{"patient_id": 1, "mobile_number": "09844444444"}, {"patient_id": 2, "mobile_number": "9811111111"}],
+        "patient_appointment": [
+            {"_id": str(i), "patient_id": i, "appointment_time_slot": "10:00", "appointment_date": ts(day), "date_created": ts(day)}
+            for i, day in [(1, "2025-01-10"), (2, "2025-01-11")]]})
+    got = [tuple(r) for r in lead_outcomes.lead_call_list(spark, scratch, "2025-01-10").collect()]
+    assert got == [("9811111111", d("2025-01-03"), 2, "c", "C", None)]

@@ -5,8 +5,41 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from caresheet.plans import refresh
+from caresheet.plans import event_reports, exports, leads, plan_report, refresh, visit_report
 from caresheet.sources.published import PublishedTarget
+from tests.builder import write_tables
+
+#: Each job that publishes a sheet, and the job that returns the sheet's cells.
+SHEETS = [
+    (plan_report.plan_lifecycle_report, exports.plan_report_export), (exports.plan_report_export,) * 2,
+    (visit_report.visit_report, exports.visit_report_export), (exports.visit_report_export,) * 2,
+    (event_reports.feedback_report, exports.feedback_report_export), (exports.feedback_report_export,) * 2,
+    (event_reports.session_report, exports.session_report_export), (exports.session_report_export,) * 2,
+    (leads.lead_sheet_publish,) * 2]
+
+
+@pytest.mark.parametrize(("job", "cells"), SHEETS, ids=[job.__name__ for job, _ in SHEETS])
+def test_jobs_publish_their_sheet(spark, sf001, scratch, job, cells):
+    target = PublishedTarget(spark, os.path.join(scratch, "sheet"))
+    want = cells(spark, sf001)
+    job(spark, sf001, target=target.path)
+    published = target.current()
+    # Blank cells are read back as NULL.
+    assert sorted(map(str, target.read(want.schema).fillna("").collect())) == sorted(map(str, want.fillna("").collect()))
+
+    # Without rows, a header replaces every sheet but the visits', which stays.
+    empty = write_tables(spark, os.path.join(scratch, "empty"), {})
+    job(spark, empty, target=target.path)
+    if cells is exports.visit_report_export:
+        assert target.current() == published
+    else:
+        assert target.current() != published and target.read().columns == want.columns and target.read().count() == 0
+
+    # A run that fails leaves the sheet as it is.
+    published = target.current()
+    with pytest.raises(Exception):
+        job(spark, os.path.join(scratch, "missing"), target=target.path)
+    assert target.current() == published
 
 
 def test_publish_replaces_and_empty_writes_header(spark, scratch):
