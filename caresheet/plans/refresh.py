@@ -16,7 +16,7 @@ from caresheet.plans.plan_report import lifecycle_report
 from caresheet.plans.visit_report import visit_rows
 from caresheet.session import new_work_dir, work_root
 from caresheet.sources.published import PublishedTarget
-from caresheet.sources.relational import read_landed_copy
+from caresheet.sources.relational import read_database_table, read_landed_copy
 from caresheet.sources.tables import CLINIC_TABLES, SCHEMAS, ClinicTables, as_date
 
 REPORT_NAMES = ("plans", "visits", "feedback", "sessions")
@@ -127,13 +127,14 @@ def report_backfill(spark: SparkSession, source_dir: str, from_month=None, to_mo
 def clinic_source_snapshot(spark: SparkSession, source_dir: str, landing_root: str | None = None) -> DataFrame:
     """Land the nine clinic tables as typed Parquet tables and count the rows written.
 
-    Each table is read in parallel slices, checked against its declared schema
-    (a mismatching column fails the run before anything is replaced) and
+    ``source_dir`` is a folder of exported tables, or the JDBC address of the clinic's
+    database. Each table is read in parallel slices, checked against its declared schema (a mismatching column fails the run before anything is replaced) and
     written as a new published version of its landed table. Rerunning after a
     stop writes the same landed tables again.
     """
     root = landing_root or _default_root(spark, "landed")
-    frames = {name: read_landed_copy(spark, source_dir, name) for name in CLINIC_TABLES}
+    read = read_database_table if source_dir.startswith("jdbc:") else read_landed_copy
+    frames = {name: read(spark, source_dir, name) for name in CLINIC_TABLES}
     counts = []
     for name, df in frames.items():
         counts.append((name, PublishedTarget(spark, os.path.join(root, name), fmt="parquet").publish(df).rows))

@@ -17,28 +17,53 @@ class SchemaMismatch(ValueError):
     """A source column's type differs from the declared one."""
 
 
-def read_database_table(spark: SparkSession, url: str, table: str, partition_column: str,
-                        num_partitions: int, properties: dict | None = None,
+#: Column by which each table is read in slices: object ids where rows have one, else the patient or plan number.
+SLICE_COLUMNS = {
+    "patient_registration": "patient_id",
+    "patient_rpp_registration": "_id",
+    "patient_appointment": "_id",
+    "patient_rpp_assignment": "patient_rpp_id",
+    "patient_prescription": "patient_id",
+    "patient_provision_diagnosis_treatment": "patient_id",
+    "patient_csr_terms": "patientid",
+    "patient_feedback": "patient_id",
+    "patient_session": "patient_id",
+}
+
+
+def key_slices(column: str, bounds: list[int | str]) -> list[str]:
+    """Conditions that split a table into the ranges of a key between ``bounds``.
+
+    Every row meets exactly one condition, whatever its key: the outer ranges are
+    open, and the first has the NULLs.
+    """
+    texts = ["'" + bound.replace("'", "''") + "'" if isinstance(bound, str) else str(bound) for bound in sorted(set(bounds))]
+    if not texts:
+        return ["1 = 1"]
+    return [f"{column} < {texts[0]} OR {column} IS NULL",
+            *(f"{column} >= {start} AND {column} < {end}" for start, end in zip(texts, texts[1:])),
+            f"{column} >= {texts[-1]}"]
+
+
+def read_database_table(spark: SparkSession, url: str, table: str, slices: int = 64, properties: dict | None = None,
                         schema_name: str = "public") -> DataFrame:
-    """Read one database table in ``num_partitions`` parallel slices of ``partition_column``.
+    """Read one clinic table of the PostgreSQL database at a JDBC ``url`` in up to ``slices`` parallel key ranges.
 
-    The slice bounds come from one min/max query run inside the database, so
-    each executor reads its own key range and no single connection streams the
-    whole table. Column types are checked against the declared schema.
+    The ranges hold equally many rows: their bounds are quantiles of the key, found by
+    one query inside the database. (Even steps from the least to the greatest key would
+    not do: a few stray plan numbers lie far from the rest, and object ids begin with
+    their time.) Column types are checked against the declared schema; times are
+    wall-clock times, without a zone.
     """
     props = dict(properties or {})
-    qualified = f"{schema_name}.{table}" if schema_name else table
+    qualified, key = f"{schema_name}.{table}" if schema_name else table, SLICE_COLUMNS[table]
+    shares = ", ".join(str(step / slices) for step in range(1, slices))
     bounds = (spark.read.format("jdbc").options(url=url, **props)
-              .option("query", f"SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi "
-                               f"FROM {qualified}")
-              .load().first())
-    reader = spark.read.format("jdbc").options(url=url, dbtable=qualified, **props)
-    if bounds is not None and bounds["lo"] is not None:
-        reader = (reader.option("partitionColumn", partition_column)
-                  .option("lowerBound", str(bounds["lo"])).option("upperBound", str(bounds["hi"]))
-                  .option("numPartitions", str(num_partitions)))
-    df = reader.load()
-    return conform(df, table)
+              .option("query", f"SELECT unnest(percentile_disc(ARRAY[{shares}]::float8[]) WITHIN GROUP (ORDER BY {key})) "
+                               f"AS bound FROM {qualified}").load().collect())
+    conditions = key_slices(key, [row["bound"] for row in bounds if row["bound"] is not None])
+    rows = spark.read.option("preferTimestampNTZ", "true").jdbc(url, qualified, predicates=conditions, properties=props)
+    return conform(rows, table)
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:

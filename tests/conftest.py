@@ -4,16 +4,17 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import SparkSession
 
 from caresheet.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark():
+    # The folder can only be set before a session starts; a session that runs already has its own.
+    SparkSession.builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="caresheet-tests-"))
     session = build_session("caresheet-tests", master="local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="caresheet-tests-"))
     yield session
     session.stop()
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from caresheet.plans import refresh
-from caresheet.sources.relational import SchemaMismatch, conform
+from caresheet.sources.relational import SLICE_COLUMNS, SchemaMismatch, conform, key_slices
 from caresheet.sources.tables import CLINIC_TABLES, SCHEMAS, ClinicTables
 
 
@@ -61,3 +61,16 @@ def test_reports_run_on_a_landed_snapshot(spark, sf001, scratch):
     landing = os.path.join(scratch, "landed")
     refresh.clinic_source_snapshot(spark, sf001, landing)
     assert spark_rows(visit_report(spark, landing, "2025-06-15")) == spark_rows(visit_report(spark, sf001, "2025-06-15"))
+
+
+def test_every_row_is_in_one_slice_of_its_table(spark, sf001):
+    t = ClinicTables(spark, sf001)
+    for name, key in SLICE_COLUMNS.items():
+        rows = t[name].select(key)
+        rows = rows.union(rows.sparkSession.createDataFrame([(None,)], rows.schema))
+        keys = sorted(row[0] for row in rows.collect() if row[0] is not None)
+        conditions = key_slices(key, keys[::len(keys) // 5])
+        counts = rows.selectExpr(*[f"count_if({condition})" for condition in conditions]).first()
+        assert len(conditions) > 5 and sum(counts) == rows.count(), name
+    assert key_slices("k", []) == ["1 = 1"]
+    assert key_slices("k", ["a'b", "a'b"]) == ["k < 'a''b' OR k IS NULL", "k >= 'a''b'"]
