@@ -1,10 +1,9 @@
 """Tables maintained by merging changes instead of rebuilding.
 
-Each maintained table stores, next to every row, a fingerprint of the inputs
-that produced it (an order-independent digest of row hashes per key). A run
-fingerprints the current inputs, compares them with the stored ones, and
-recomputes and replaces only the keys whose fingerprint changed; keys that
-disappeared are deleted. When nothing changed, no new version is written, so
+Next to each maintained table, fingerprints of its inputs are stored
+(order-independent digests of row hashes per key). A run fingerprints the
+current inputs, compares them with the stored ones, and recomputes and replaces
+only the keys behind a difference; keys that disappeared are deleted. When nothing changed, no new version is written, so
 a rerun over unchanged input changes nothing.
 
 Versions are committed like micro-batches (see :mod:`caresheet.sources.batches`):
@@ -19,11 +18,15 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caresheet.functions.dates import day_window
+from caresheet.functions.dates import day_of, day_window, timestamp_day_window
+from caresheet.functions.text import non_blank
+from caresheet.plans.lookups import first_visit_day, prescription_flag
 from caresheet.plans.plan_report import PLAN_HISTORY_MONTHS, plan_history
-from caresheet.plans.visit_report import finish_visits, visit_candidates
-from caresheet.session import new_work_dir
+from caresheet.plans.visit_report import (VISIT_MONTHS, VISIT_REPORT_COLUMNS, finish_visits, visit_candidates,
+                                          visit_rows)
+from caresheet.session import new_work_dir, work_root
 from caresheet.sources.batches import BatchTable
+from caresheet.sources.published import PublishedTarget
 from caresheet.sources.tables import ClinicTables
 
 FINGERPRINT = "_fingerprint"
@@ -105,14 +108,25 @@ class MaintainedTable:
         """
         current = self.current()
         if current is None:
-            self._write(0, "full", recompute(None))
-            return self.current()
+            return self.replace(None, recompute)
         old_prints = current.select(*self.keys, FINGERPRINT).dropDuplicates(self.keys)
-        changed = _changed_keys(prints, old_prints, self.keys).persist()
+        return self.replace(_changed_keys(prints, old_prints, self.keys), recompute)
+
+    def replace(self, changed: DataFrame | None, recompute) -> DataFrame:
+        """Replace the rows of the ``changed`` keys, or of all when it is None, by ``recompute(changed)``.
+
+        Returns the table after the run. Without changed keys no version is written.
+        """
+        versions = self.log.committed()
+        version = versions[-1][0] + 1 if versions else 0
+        if changed is None:
+            self._write(version, "full", recompute(None))
+            return self.current()
+        current = self.current()
+        changed = changed.persist()
         try:
             if changed.isEmpty():
                 return current
-            version = self.log.committed()[-1][0] + 1
             deltas = len(self._parts()) - 1
             if deltas + 1 < self.compact_every:
                 self._write(version, "delta", recompute(changed), changed)
@@ -166,26 +180,97 @@ def plan_status_table_merge(spark: SparkSession, source_dir: str, table_path: st
 VISIT_KEYS = ["mobile_number", "opd_date"]
 
 
+#: What the visit report takes from each source, by the patient, day or appointment it belongs to.
+INPUT_KEYS = ["source", "patient_id", "opd_date", "appointment_id"]
+
+
+def visit_inputs(t: ClinicTables, as_of) -> DataFrame:
+    """Fingerprints of all that the visit report depends on: one pass over each source, without joining them."""
+    slotted = t.appointments.where(non_blank("appointment_time_slot"))
+    windowed = slotted.where(timestamp_day_window("appointment_date", as_of, VISIT_MONTHS)).withColumn(
+        "opd_date", day_of("appointment_date"))
+    registered = [c for c in t.registration.columns if c != "patient_id"]
+    parts = [
+        windowed.groupBy("patient_id", "opd_date").agg(fingerprint([
+            "_id", "appointment_date", "appointment_time_slot", "appointment_status", "hosp_name", "assigned_to",
+            "assigned_to_role_name"]).alias(FINGERPRINT)),
+        t.registration.groupBy("patient_id").agg(fingerprint(registered).alias(FINGERPRINT)),
+        first_visit_day(t.appointments).groupBy("patient_id").agg(fingerprint(["first_visit_day"]).alias(FINGERPRINT)),
+        prescription_flag(t.prescriptions).groupBy("patient_id").agg(fingerprint(["suggest_rpp"]).alias(FINGERPRINT)),
+        t.csr_terms.where("appointmentobjectid IS NOT NULL").select(F.col("appointmentobjectid").alias("appointment_id"))
+        .distinct().groupBy("appointment_id").agg(fingerprint(["appointment_id"]).alias(FINGERPRINT)),
+    ]
+    sources = ["visits", "registration", "first visit", "prescription", "csr"]
+    empty = t.spark.createDataFrame([], "source string, patient_id long, opd_date date, appointment_id string")
+    inputs = None
+    for source, part in zip(sources, parts, strict=True):
+        part = empty.unionByName(part.withColumn("source", F.lit(source)), allowMissingColumns=True)
+        inputs = part if inputs is None else inputs.unionByName(part)
+    return inputs
+
+
+def changed_inputs(inputs: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Keys of inputs that are new, gone or different."""
+    return (inputs.unionByName(earlier).groupBy(*INPUT_KEYS)
+            .agg(F.count("*").alias("n"), F.min(FINGERPRINT).alias("a"), F.max(FINGERPRINT).alias("b"))
+            .where("n <> 2 OR a <> b").select(*INPUT_KEYS))
+
+
+def touched_visits(t: ClinicTables, as_of, table: DataFrame, changed: DataFrame) -> DataFrame:
+    """Phone-days of the visit report that ``changed`` inputs may alter.
+
+    These are the days that ``table`` reports for a changed patient, and those for
+    which the patient now has a visit that could be reported.
+    """
+    sponsored = changed.where("source = 'csr'").select(F.col("appointment_id").alias("_id"))
+    days = (t.appointments.join(sponsored, "_id", "left_semi").select("patient_id", day_of("appointment_date").alias("opd_date"))
+            .union(changed.where("source = 'visits'").select("patient_id", "opd_date")).distinct())
+    whole = changed.where("source NOT IN ('csr', 'visits')").select("patient_id").distinct()
+
+    def of_changed(rows: DataFrame) -> DataFrame:
+        return rows.join(days, ["patient_id", "opd_date"], "left_semi").unionByName(rows.join(whole, "patient_id", "left_semi"))
+
+    patients = days.select("patient_id").union(whole).distinct()
+    dated = t.appointments.withColumn("opd_date", day_of("appointment_date"))
+    now = visit_candidates(of_changed(dated).dropDuplicates(["_id"]).drop("opd_date"),
+                           t.registration.join(patients, "patient_id", "left_semi"), t.csr_terms, t.prescriptions, as_of)
+    return of_changed(table).select(*VISIT_KEYS).union(now.select(*VISIT_KEYS)).distinct()
+
+
+def visits_of(t: ClinicTables, as_of, keys: DataFrame | None) -> DataFrame:
+    """Rows of the visit report for some phone-days, computed from the patients with these phones alone; all for None."""
+    if keys is None:
+        return visit_rows(t.appointments, t.registration, t.csr_terms, t.prescriptions, as_of)
+    registration = _semi(t.registration, keys.select("mobile_number").distinct(), ["mobile_number"])
+    theirs = t.appointments.join(registration.select("patient_id"), "patient_id", "left_semi")
+    on_days = (theirs.withColumn("opd_date", day_of("appointment_date"))
+               .join(keys.select("opd_date").distinct(), "opd_date", "left_semi").drop("opd_date"))
+    candidates = visit_candidates(on_days, registration, t.csr_terms, t.prescriptions, as_of, first_visit_day(theirs))
+    return finish_visits(_semi(candidates, keys, VISIT_KEYS))
+
+
 def merge_visit_report(spark: SparkSession, t: ClinicTables, table_path: str, as_of) -> DataFrame:
     """Bring the published visit report in line with the current tables, phone-day by phone-day.
 
-    A key is recomputed when any of its candidate visits, or anything joined
-    to them (registration fields, first-visit day, prescription flag, CSR
-    status), changed; keys whose day left the window disappear.
+    A run fingerprints its sources and compares them with those of the run before.
+    Only patients behind a difference, and those who share a touched phone, are
+    joined again. Days that left the window are differences, too. The fingerprints are
+    kept after the table, so a run that stops in between is made up for by the next one.
     """
-    candidates = visit_candidates(t.appointments, t.registration, t.csr_terms, t.prescriptions, as_of)
-    inputs = [c for c in candidates.columns if c not in VISIT_KEYS]
-    prints = candidates.groupBy(*VISIT_KEYS).agg(fingerprint(inputs).alias(FINGERPRINT))
-
-    def recompute(changed: DataFrame | None) -> DataFrame:
-        rows = finish_visits(_semi(candidates, changed, VISIT_KEYS))
-        p = _semi(prints, changed, VISIT_KEYS).select(*[F.col(k).alias(f"_p_{k}") for k in VISIT_KEYS],
-                                                       F.col(FINGERPRINT))
-        cond = [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in VISIT_KEYS]
-        return rows.join(p, cond).drop(*[f"_p_{k}" for k in VISIT_KEYS])
-
+    work_root(spark)
     table = MaintainedTable(spark, table_path, VISIT_KEYS)
-    return table.apply(prints, recompute).drop(FINGERPRINT)
+    kept = PublishedTarget(spark, f"{table_path.rstrip('/')}-inputs", fmt="parquet")
+    current, earlier = table.current(), kept.read()
+    inputs = visit_inputs(t, as_of).checkpoint()
+    if current is None or earlier is None:
+        rows = table.replace(None, lambda keys: visits_of(t, as_of, keys))
+    else:
+        changed = changed_inputs(inputs, earlier).checkpoint()
+        if changed.isEmpty():
+            return current.select(*VISIT_REPORT_COLUMNS)
+        rows = table.replace(touched_visits(t, as_of, current, changed), lambda keys: visits_of(t, as_of, keys))
+    kept.publish(inputs)
+    return rows.select(*VISIT_REPORT_COLUMNS)
 
 
 def visit_report_incremental(spark: SparkSession, source_dir: str, table_path: str | None = None,

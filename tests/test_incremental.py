@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from caresheet.plans import incremental, plan_report, visit_report
+from caresheet.sources.tables import ClinicTables
 from tests.oracle import spark_rows
 
 
@@ -60,6 +61,34 @@ def test_merges_follow_changing_snapshots(spark, sf01, scratch):
         assert [attempt.split("-")[1] for _, attempt in versions] == ["full", "delta", "delta"]
 
 
+def test_a_small_change_touches_few_visits(spark, sf01, scratch):
+    """One visit moves to another clinic, in a later snapshot made up for the test."""
+    def change(name, table):
+        if name == "patient_appointment.parquet":
+            at = next(i for i, row in enumerate(table.to_pylist()) if row["_id"] == visit["_id"])
+            clinics = table.column("hosp_name").to_pylist()
+            clinics[at] = "Changed Clinic"
+            return table.set_column(table.schema.get_field_index("hosp_name"), "hosp_name", pa.array(clinics))
+        return table
+
+    t = ClinicTables(spark, sf01)
+    day = t.snapshot_date
+    visit = incremental.visit_candidates(t.appointments, t.registration, t.csr_terms, t.prescriptions, day).where(
+        "mobile_number IS NOT NULL").first()
+    later = ClinicTables(spark, _snapshot(sf01, os.path.join(scratch, "later"), change))
+    table = visit_report.visit_report(spark, sf01)
+    changed = incremental.changed_inputs(incremental.visit_inputs(later, day), incremental.visit_inputs(t, day))
+    touched = incremental.touched_visits(later, day, table, changed)
+    assert [tuple(row) for row in touched.collect()] == [(visit["mobile_number"], visit["opd_date"])]
+    assert incremental.visits_of(later, day, touched).count() == 1
+
+
+def test_visit_table_follows_the_report_date(spark, sf01, scratch):
+    for day in ("2025-05-31", "2025-06-15", "2025-03-10"):
+        got = incremental.visit_report_incremental(spark, sf01, os.path.join(scratch, "visits"), day)
+        assert spark_rows(got) == spark_rows(visit_report.visit_report(spark, sf01, day))
+
+
 def test_maintained_table_deletes_keys_and_compacts(spark, scratch):
     from pyspark.sql import functions as F
     table = incremental.MaintainedTable(spark, os.path.join(scratch, "t"), ["k"], compact_every=2)
