@@ -245,19 +245,39 @@ def lead_key_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
     return first_lead_keys(spark, ClinicTables(spark, source_dir).lead_responses)
 
 
+def record_keys(responses: DataFrame) -> DataFrame:
+    """Keys of every lead record: ``stage_id``, ``place`` (from 0), ``key_name`` and whether its value ``is_null``.
+
+    These need no exact values, so Spark's own JSON functions find them. Those stop
+    reading after the first value of a body: a mark set behind it is reached only if
+    nothing else stands there.
+    """
+    mark = F.xxhash64("body").cast("string")
+    marked = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(', "'), mark, F.lit('"]')))
+    whole = responses.where((F.col("status_code") == 200) & (F.try_variant_get(marked, "$[1]", "string") == mark))
+    text, value = (F.from_json("body", f"struct<lead_data: array<{kind}>>").getField("lead_data") for kind in ("string", "variant"))
+    records = (whole.select("stage_id", F.explode(F.arrays_zip(text.alias("text"), value.alias("value"))).alias("record"))
+               .select("stage_id", "record.*").where(F.schema_of_variant("value").startswith("OBJECT<")))
+    keys = records.select("stage_id", F.from_json("text", "map<string,string>").alias("fields"),
+                          F.posexplode(F.array_distinct(F.json_object_keys("text"))).alias("place", "key_name"))
+    return keys.select("stage_id", "place", "key_name", F.element_at("fields", F.col("key_name")).isNull().alias("is_null"))
+
+
 def key_inventory(responses: DataFrame) -> DataFrame:
     """Per top-level key: records having it, records where it is null, first position, stages.
 
     The only shuffle is the final per-key aggregation, combined on the map side.
     """
-    per_record = unnest_responses(responses).select("stage_id", F.posexplode("fields").alias("place", "key_name", "value"))
-    return (per_record.groupBy("key_name")
-            .agg(F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("value").isNull(), 1)).alias("null_records"),
+    return (record_keys(responses).groupBy("key_name")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if("is_null").alias("null_records"),
                  (F.min("place") + 1).alias("first_position"), F.countDistinct("stage_id").alias("stages")))
 
 
 def lead_key_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every top-level key across all landed lead records, with how often and where it appears."""
+    # Of a repeated key the last value counts, as in common JSON readers.
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return key_inventory(ClinicTables(spark, source_dir).lead_responses)
 
 

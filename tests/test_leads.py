@@ -112,6 +112,8 @@ def test_records_keep_types_and_number_text(spark, scratch):
                    **{(1, i): {} for i in range(5)}, (5, 0): {"a": "?"}}
     responses = spark.read.parquet(os.path.join(scratch, "lead_responses.parquet"))
     assert sorted(r.request_id for r in leads.unparseable_responses(responses).collect()) == [2, 3, 4, 8, 9]
+    keys = {r.key_name: (r.records, r.null_records, r.first_position) for r in leads.lead_key_inventory(spark, scratch).collect()}
+    assert keys == {"a": (2, 0, 1), "b": (1, 0, 2), "c": (1, 0, 3), "d": (1, 0, 4), "e": (1, 1, 5)}
 
 
 def test_key_inventory_matches_python(spark, sf01):
