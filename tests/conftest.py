@@ -11,8 +11,9 @@ from caresheet.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    # The folder can only be set before a session starts; a session that runs already has its own.
-    SparkSession.builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="caresheet-tests-"))
+    # The shared folder can only be set as a session starts; build_session then configures that session.
+    (SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false")
+     .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="caresheet-tests-")).getOrCreate())
     session = build_session("caresheet-tests", master="local[4]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     yield session
