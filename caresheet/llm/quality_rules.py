@@ -3,8 +3,9 @@
 A chain of filters that every text must pass loses good texts to each filter's
 mistakes. Here each rule votes *good*, *bad* or abstains. Expectation-maximisation
 over the counts of all vote combinations estimates how often each rule votes which
-way on good and on bad texts, and a text is kept if it is probably good given all
-of its votes.
+way on good texts and on each kind of bad text, and a text is kept if it is probably
+good given all of its votes. Every kind of bad text has two or more rules that look out
+for it, so a rule that cries wolf on its own is outvoted.
 """
 
 from __future__ import annotations
@@ -24,7 +25,15 @@ WINDOW_WORDS = 5
 SYMBOLS = "#*$%&|<>"
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            "n_lines", "n_capitals", "n_letters", "n_marks")
+            "n_lines", "n_symbol_lines", "n_echoes", "n_capitals", "n_letters", "n_marks")
+
+#: Kinds of bad text, and the rules that look out for each.
+KINDS = {
+    "symbols": ("few_symbols", "lines_without_symbols"),
+    "shouting": ("few_capitals", "few_marks"),
+    "repetition": ("no_repetition", "lines_differ", "no_echoes"),
+    "fragments": ("usual_words", "long_enough"),
+}
 
 
 def _bytes_in(characters: str) -> np.ndarray:
@@ -65,10 +74,16 @@ def measure_texts(column: pa.Array) -> dict[str, np.ndarray]:
         has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
         repeats = np.zeros(len(lines.codes), bool)
         repeats[has_word], _ = _earlier_equal(lines.codes[has_word], lines.text_of()[has_word])
+        symbols = np.append(0, np.cumsum(_SYMBOL[part.data]))
+        echoes = np.zeros(len(words.codes), bool)
+        echoes[1:] = words.codes[1:] == words.codes[:-1]
+        echoes[words.bounds[:-1][np.diff(words.bounds) > 0]] = False
         by_byte = {"word_chars": _STARTS_CHARACTER & ~_WHITE, "n_symbols": _SYMBOL, "n_capitals": _CAPITAL,
                    "n_letters": _LETTER, "n_marks": _MARK}
         found["n_words"].append(np.diff(words.bounds))
         found["n_lines"].append(sums_by_text(has_word, lines.bounds))
+        found["n_symbol_lines"].append(sums_by_text(symbols[lines.ends] > symbols[lines.starts], lines.bounds))
+        found["n_echoes"].append(sums_by_text(echoes, words.bounds))
         found["n_dup_lines"].append(sums_by_text(repeats, lines.bounds))
         found["n_repeat_words"].append(sums_by_text(np.cumsum(cover)[:-1] > 0, words.bounds))
         for name, counted in by_byte.items():
@@ -100,10 +115,12 @@ def votes() -> dict[str, Column]:
     lines = F.greatest(F.col("n_lines"), F.lit(1))
     shares = {  # rule: (measured share, good up to, bad from)
         "few_symbols": (F.col("n_symbols") / words, 0.02, 0.1),
+        "lines_without_symbols": (F.col("n_symbol_lines") / lines, 0.1, 0.3),
         "few_capitals": (F.col("n_capitals") / letters, 0.15, 0.3),
         "few_marks": (F.col("n_marks") / words, 0.05, 0.3),
         "lines_differ": (F.col("n_dup_lines") / lines, 0.05, 0.6),
         "no_repetition": (F.col("n_repeat_words") / words, 0.05, 0.2),
+        "no_echoes": (F.col("n_echoes") / words, 0.02, 0.1),
     }
     out = {name: _vote(share, share <= good, share >= bad) for name, (share, good, bad) in shares.items()}
     length = F.col("word_chars") / words
@@ -112,32 +129,35 @@ def votes() -> dict[str, Column]:
     return out
 
 
-def estimate_posteriors(patterns: np.ndarray, counts: np.ndarray, most_false_alarms: float = 0.002,
-                        rounds: int = 100) -> np.ndarray:
-    """Probability that a text is good, for each combination of votes.
+def estimate_posteriors(patterns: np.ndarray, counts: np.ndarray, watches: np.ndarray,
+                        rounds: int = 1000) -> tuple[np.ndarray, np.ndarray]:
+    """Probability that a text is good for each combination of votes, and how often each rule votes *bad*.
 
     ``patterns`` has one row per combination and one column per rule, ``counts``
-    the number of texts with it. Each rule has two accuracies: how often it votes
-    *good* on good texts, and *bad* on bad ones. Votes count as independent given
-    the class, and an abstention says nothing. Each rule knows only its own kind of
-    bad text and passes the others. So the first guess trusts every bad vote, and a
-    rule counts as voting *bad* on at most ``most_false_alarms`` of the good texts:
-    without that bound, two rules for one kind of bad text outvote all others.
+    the number of texts with it. ``watches`` has one row per kind of bad text, with 1
+    for the rules that look out for it. The second result has a row for good texts and
+    one per kind: the share of *bad* among each rule's votes there. Votes count as
+    independent given the kind, and an abstention says nothing. At first, a text is of
+    a kind if two of that kind's rules vote *bad*, and otherwise good.
+    With three rules to a kind, the votes alone settle the accuracies; with two, this
+    first guess settles how a lone *bad* vote counts.
     """
     good, bad = (patterns == GOOD).astype(float), (patterns == BAD).astype(float)
-    posterior = np.where(bad.any(axis=1), 0.05, np.where(good.any(axis=1), 0.95, 0.5))
+    alarmed = bad @ watches.T >= 2
+    chance = np.column_stack([~alarmed.any(axis=1), alarmed]).astype(float)
+    chance /= chance.sum(axis=1, keepdims=True)
     for _ in range(rounds):
-        sides = []
-        for weight, least in ((posterior * counts, 1 - most_false_alarms), ((1 - posterior) * counts, 0.0)):
-            votes_good, votes_bad = weight @ good, weight @ bad
-            share = np.clip((votes_good + 0.5) / (votes_good + votes_bad + 1), least, 1 - 1e-9)
-            prior = (weight.sum() + 1) / (counts.sum() + 2)
-            sides.append(np.log(prior) + good @ np.log(share) + bad @ np.log1p(-share))
-        updated = 1 / (1 + np.exp(np.clip(sides[1] - sides[0], -700, 700)))
-        if np.abs(updated - posterior).max(initial=0) < 1e-9:
+        texts = chance * counts[:, None]
+        votes_bad, votes_good = texts.T @ bad, texts.T @ good
+        votes_bad = (votes_bad + 0.5) / (votes_bad + votes_good + 1)
+        prior = (texts.sum(axis=0) + 1) / (counts.sum() + len(watches) + 1)
+        likelihood = np.log(prior) + bad @ np.log(votes_bad).T + good @ np.log1p(-votes_bad).T
+        updated = np.exp(likelihood - likelihood.max(axis=1, keepdims=True))
+        updated /= updated.sum(axis=1, keepdims=True)
+        change, chance = np.abs(updated - chance).max(initial=0), updated
+        if change < 1e-9:
             break
-        posterior = updated
-    return posterior
+    return chance[:, 0], votes_bad
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -154,7 +174,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     # At most 3 ** len(rules) combinations exist, however many texts there are.
     seen = measured.groupBy(*names).agg(F.count("*").alias("texts")).collect()
     patterns = np.array([[row[name] for name in names] for row in seen], np.int64).reshape(len(seen), len(names))
-    posterior = estimate_posteriors(patterns, np.array([row["texts"] for row in seen], float))
+    watches = np.array([[name in kind for name in names] for kind in KINDS.values()], float)
+    posterior, _ = estimate_posteriors(patterns, np.array([row["texts"] for row in seen], float), watches)
     found = docs.sparkSession.createDataFrame(
         [(*map(int, pattern), float(p)) for pattern, p in zip(patterns, posterior, strict=True)],
         ", ".join(f"{name} int" for name in names) + ", quality double")
