@@ -3,7 +3,9 @@
 Every shingle flips one bit of a document's sketch, so two sketches differ in at most
 as many bits as the sets differ in shingles. Similar sets of one size band differ in at
 most D shingles. Cut into more than D blocks, their sketches therefore agree in a whole
-block, and documents are joined on equal blocks. The exact similarity of the texts decides.
+block, and documents are joined on equal blocks. Most of these share no more than a phrase:
+their whole sketches differ in more bits than similar sets can, which rules them out before
+any text is sent. The exact similarity of the texts decides on the others.
 
 Groups are never expanded into all pairs. Documents with equal sets form one class. In
 each group with an equal block, classes are compared with one pivot, the one that shares
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caresheet.llm.components import component_labels
@@ -27,6 +29,8 @@ from caresheet.llm.words import LOWER_CASE, mixed, runs, shingles, slices
 #: Ratio between the largest and the smallest set of a size band.
 BAND = 1.4
 SKETCH_BITS = 2048
+#: Bits of the outline, a sketch of a sketch that is sent first. It tells most sets of common length apart.
+OUTLINE_BITS = 512
 #: Classes of one group that are compared in one task; larger groups are cut into several cells.
 CELL = 1024
 #: Blocks beyond D: a block without any shingle is not joined on, so a few are spare.
@@ -79,12 +83,11 @@ def _sketch_blocks(codes: np.ndarray, of: np.ndarray, bands: np.ndarray, similar
     return keys.view(np.int64), of[starts]
 
 
-def _sketches(codes: np.ndarray, of: np.ndarray, texts: int) -> pa.Array:
-    """Whole parity sketch of each set, with one bit flipped for each shingle."""
-    bits = np.bincount(of * SKETCH_BITS + (codes >> np.uint64(12) & np.uint64(SKETCH_BITS - 1)).astype(np.int64),
-                       minlength=texts * SKETCH_BITS) & 1
+def _sketches(codes: np.ndarray, of: np.ndarray, texts: int, size: int) -> pa.Array:
+    """Parity sketch of ``size`` bits of each set, with one bit flipped for each shingle."""
+    bits = np.bincount(of * size + (codes >> np.uint64(12) & np.uint64(size - 1)).astype(np.int64), minlength=texts * size) & 1
     packed = np.packbits(bits.astype(np.uint8)).tobytes()
-    return pa.Array.from_buffers(pa.binary(SKETCH_BITS // 8), texts, [None, pa.py_buffer(packed)]).cast(pa.binary())
+    return pa.Array.from_buffers(pa.binary(size // 8), texts, [None, pa.py_buffer(packed)]).cast(pa.binary())
 
 
 def most_different(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
@@ -92,6 +95,12 @@ def most_different(left: np.ndarray, right: np.ndarray, percent: int) -> np.ndar
     return (left + right) * (100 - percent) // (100 + percent)
 
 
+def may_be_linked(sizes: tuple[np.ndarray, np.ndarray], sketches: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
+    """False where sizes or sketches (a row each) differ by more than linked sets can."""
+    distance = np.bitwise_count(sketches[0] ^ sketches[1]).sum(axis=1, dtype=np.int64)
+    return np.maximum(distance, np.abs(sizes[0] - sizes[1])) <= most_different(*sizes, percent)
+
+
 def _lists(values: list[np.ndarray], of: list[np.ndarray], texts: int) -> pa.Array:
     values, of = np.concatenate([np.zeros(0, np.int64), *values]), np.concatenate([np.zeros(0, np.int64), *of])
     order = np.argsort(of, kind="stable")
@@ -100,7 +109,7 @@ def _lists(values: list[np.ndarray], of: list[np.ndarray], texts: int) -> pa.Arr
 
 
 def sketch_documents(docs: DataFrame, size: int, similarity: float) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_code``, the ``sketch`` and the block ``keys`` to join each document on."""
+    """``doc_id``, ``n_shingles``, ``set_code``, ``outline``, ``sketch`` and the block ``keys`` to join each document on."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             first = 0
@@ -115,13 +124,14 @@ def sketch_documents(docs: DataFrame, size: int, similarity: float) -> DataFrame
                 more, more_owners = _sketch_blocks(codes[upper], of[upper], bands + 1, similarity)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(counts)), pa.array(counts), pa.array(set_codes(codes, bounds)),
-                     _sketches(codes, of, len(counts)), _lists([keys, more], [owners, more_owners], len(counts))],
-                    ["doc_id", "n_shingles", "set_code", "sketch", "keys"])
+                     *(_sketches(codes, of, len(counts), bits) for bits in (OUTLINE_BITS, SKETCH_BITS)),
+                     _lists([keys, more], [owners, more_owners], len(counts))],
+                    ["doc_id", "n_shingles", "set_code", "outline", "sketch", "keys"])
                 first += len(counts)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        sketched, f"doc_id {kind}, n_shingles long, set_code long, sketch binary, keys array<bigint>")
+        sketched, f"doc_id {kind}, n_shingles long, set_code long, outline binary, sketch binary, keys array<bigint>")
 
 
 def _shared_shingles(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
@@ -142,6 +152,25 @@ def _shared_shingles(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
     return np.stack([sides[0][1], sides[1][1], np.bincount(both, minlength=len(left)), sides[0][2], sides[1][2]])
 
 
+def _sketch_rows(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(sketches), -1)
+
+
+def near_pairs(pairs: DataFrame, classes: DataFrame, sketch: str, percent: int) -> DataFrame:
+    """``pairs`` (``a``, ``b``: set codes) without those that a ``sketch`` column of their ``classes`` shows to be apart."""
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                sizes = batch.column(2).to_numpy(), batch.column(3).to_numpy()
+                near = may_be_linked(sizes, (_sketch_rows(batch.column(4)), _sketch_rows(batch.column(5))), percent)
+                yield batch.select([0, 1]).filter(pa.array(near))
+
+    left, right = (classes.select(F.col("set_code").alias(side), F.col("n_shingles").alias(f"size_{side}"),
+                                  F.col(sketch).alias(f"sketch_{side}")) for side in ("a", "b"))
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b")
+            .mapInArrow(compared, "a long, b long"))
+
+
 def verified_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``: set codes) whose texts have at least ``percent`` % of their shingles in common."""
     members = pairs.select(F.col("a").alias("set_code")).union(pairs.select("b")).distinct()
@@ -176,13 +205,12 @@ def near_in_cells(members: DataFrame, percent: int) -> DataFrame:
 
     def compared(rows: pa.Table) -> pa.RecordBatch:
         cell, codes, labels, sizes = (rows[name].to_numpy() for name in ("cell", "set_code", "label", "n_shingles"))
-        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(codes), -1)
+        sketches = _sketch_rows(rows["sketch"])
         pairs, at, step = [np.zeros((0, 2), np.int64)], np.arange(len(codes)), 1
         # All cells at once: each row against the next one of its cell, then the one after that, and so on.
         while len(at := at[at < len(codes) - step]) and len(at := at[cell[at] == cell[at + step]]):
             apart = at[labels[at] != labels[at + step]]
-            distance = np.bitwise_count(sketches[apart] ^ sketches[apart + step]).sum(axis=1, dtype=np.int64)
-            near = apart[distance <= most_different(sizes[apart], sizes[apart + step], percent)]
+            near = apart[may_be_linked((sizes[apart], sizes[apart + step]), (sketches[apart], sketches[apart + step]), percent)]
             pairs.append(np.sort(np.stack([codes[near], codes[near + step]], axis=1), axis=1))
             step += 1
         found = np.unique(np.concatenate(pairs), axis=0)
@@ -213,12 +241,16 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     an empty set and are linked with nothing. Rows with a repeated ``doc_id`` are judged by
     their own text. An empty table gives an empty result.
     """
-    sketched = landed(sketch_documents(docs, size, percent / 100), "sketches")
+    # Sketching twice takes less than keeping all block keys.
+    sketching = sketch_documents(docs, size, percent / 100)
+    sketched = landed(sketching.drop("keys"), "sketches")
     filled = sketched.where("n_shingles > 0")
-    classes = landed(filled.groupBy("set_code").agg(F.min("doc_id").alias("doc_id")), "classes")
-    blocks = filled.select("set_code", F.explode("keys").alias("key"))
-    shared = blocks.groupBy("key").agg(F.min("set_code").alias("low"), F.max("set_code").alias("high"))
-    members = landed(blocks.join(shared.where("low < high").select("key"), "key").distinct(), "block-members")
+    classes = landed(filled.groupBy("set_code").agg(
+        F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("n_shingles", "outline", "sketch"))), "classes")
+    # One window instead of a join with the shared keys, so that the blocks are shuffled once.
+    blocks, group = sketching.select("set_code", F.explode("keys").alias("key")), Window.partitionBy("key")
+    members = landed(blocks.select("key", "set_code", F.min("set_code").over(group).alias("low"), F.max("set_code").over(group).alias(
+        "high")).where("low < high").select("key", "set_code").distinct(), "block-members")
     sharing = members.join(members.groupBy("key").count(), "key").groupBy("set_code").agg(F.sum("count").alias("sharing"))
     ranked = landed(members.join(sharing, "set_code"), "block-members")
     pivots = ranked.groupBy("key").agg(F.max(F.struct("sharing", "set_code")).alias("pivot"), F.count("*").alias("size"))
@@ -226,21 +258,25 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                      .toDF("key", "set_code", "pivot", "size"), "block-members")
     stars = landed(members.where("set_code != pivot").select(
         F.least("set_code", "pivot").alias("a"), F.greatest("set_code", "pivot").alias("b")).distinct(), "pairs")
-    links = landed(verified_links(stars, classes, docs, size, percent), "similar")
+
+    def near(pairs: DataFrame) -> DataFrame:
+        return landed(near_pairs(near_pairs(pairs, classes, "outline", percent), classes, "sketch", percent), "near-pairs")
+
+    links = landed(verified_links(near(stars), classes, docs, size, percent), "similar")
     labels = component_labels(links)
 
     # What a pivot did not connect may still be linked with another member of its group.
     placed = members.where("size > 2").join(labels.withColumnRenamed("node", "set_code"), "set_code", "left").select(
         "key", "set_code", F.coalesce("label", "set_code").alias("label"))
     split = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    sketches = filled.select("set_code", "n_shingles", "sketch").dropDuplicates(["set_code"])
-    apart = placed.join(split.select("key"), "key").join(sketches, "set_code")
-    rest = landed(near_in_cells(apart, percent).join(stars, ["a", "b"], "left_anti"), "pairs")
+    outlines = classes.select("set_code", "n_shingles", F.col("outline").alias("sketch"))
+    apart = placed.join(split.select("key"), "key").join(outlines, "set_code")
+    rest = near(near_in_cells(apart, percent).join(stars, ["a", "b"], "left_anti"))
     if rest.take(1):
         links = links.unionByName(verified_links(rest, classes, docs, size, percent))
         labels = component_labels(links)
 
-    rooted = classes.join(labels.withColumnRenamed("node", "set_code"), "set_code", "left").select(
+    rooted = classes.select("set_code", "doc_id").join(labels.withColumnRenamed("node", "set_code"), "set_code", "left").select(
         "set_code", "doc_id", F.coalesce("label", "set_code").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return (sketched.select("doc_id", "n_shingles", "set_code")

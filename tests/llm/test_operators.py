@@ -65,6 +65,23 @@ def test_links_equal_brute_force(docs, none, size, percent):
     assert similarity_join.link_documents(none, size, percent).count() == 0
 
 
+def test_texts_that_share_only_a_phrase_are_never_compared_whole(spark, monkeypatch):
+    rng, compared = random.Random(3), []
+    phrase, text = invented(rng, 40), invented(rng, 120, 10_000)
+    # Made up for the test: a stock phrase in different texts, and one text with a near copy.
+    rows = [(i, f"{phrase} {invented(rng, 80, 10_000)}") for i in range(40)] + [(50, text), (51, text + " more")]
+    verify = similarity_join.verified_links
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(similarity_join, "verified_links", counted)
+    found = similarity_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {row["doc_id"]: row["component_id"] for row in found} == {i: min(i, 50) for i, _ in rows}
+    assert compared == [1]
+
+
 def test_measures_equal_brute_force(docs, none):
     def measures(text):
         found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
