@@ -147,12 +147,17 @@ def _stage(col: str = "lead_stage") -> Column:
     return trimmed_int(col)
 
 
+def created_day(col: Column | str = "lead_created_at") -> Column:
+    """Day on which a lead was created; NULL for text that is no date."""
+    return text_day(col)
+
+
 def leads_in_stage_range(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Sheet rows in stages 1-24 created from 2021-01-01 to the report date, unchanged."""
     t = ClinicTables(spark, source_dir)
     to_date = t.report_date(as_of)
     stage = _stage()
-    day = text_day("lead_created_at")
+    day = created_day()
     return t.leads.where(stage.between(min(LEAD_STAGES), max(LEAD_STAGES))
                          & day.between(F.lit(LEADS_FROM), F.lit(to_date)))
 
