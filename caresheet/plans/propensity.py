@@ -22,6 +22,7 @@ from caresheet.functions.dates import day_of
 from caresheet.functions.labels import GRACE_DAYS
 from caresheet.functions.text import non_blank
 from caresheet.operators.sequences import earlier_days, next_later_day, previous_rows
+from caresheet.session import work_root
 from caresheet.sources.tables import ClinicTables
 
 #: Plans due within this many days after the report date are scored.
@@ -156,20 +157,26 @@ def plan_features(t: ClinicTables, plans: DataFrame, cutoff: dt.date) -> DataFra
         F.coalesce(F.datediff(end, "last_session"), F.col("plan_days")).cast("double").alias("days_since_session"))
 
 
-def _renewal_model(t: ClinicTables, cutoff: dt.date):
+def _known_renewals(labelled: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Plans of which it was known at ``cutoff`` whether they were renewed."""
     # A plan without an enrolment date is scored, but says nothing about what follows an enrolment.
-    labelled = renewal_labels(t.plans).where(F.col("enrollment_date").isNotNull())
-    known = labelled.where(F.date_add("due_date", GRACE_DAYS) < F.lit(cutoff))
-    train = plan_features(t, known, cutoff).drop("label").join(known.select("_id", "label"), "_id")
-    return fit_logistic(train, PLAN_FEATURES)
+    return labelled.where(F.col("enrollment_date").isNotNull() & (F.date_add("due_date", GRACE_DAYS) < F.lit(cutoff)))
+
+
+def _renewal_model(features: DataFrame, known: DataFrame):
+    return fit_logistic(features.join(known.select("_id", "label"), "_id"), PLAN_FEATURES)
 
 
 def score_renewals(t: ClinicTables, as_of: dt.date) -> DataFrame:
-    model = _renewal_model(t, as_of)
-    due_soon = renewal_labels(t.plans)
-    due_soon = due_soon.where(F.col("due_date").between(F.lit(as_of),
+    labelled = renewal_labels(t.plans)
+    known = _known_renewals(labelled, as_of)
+    due_soon = labelled.where(F.col("due_date").between(F.lit(as_of),
                                                         F.lit(as_of + dt.timedelta(days=SCORING_HORIZON_DAYS))))
-    scored = model.transform(plan_features(t, due_soon, as_of))
+    work_root(t.spark)
+    # Scaling, fitting and scoring all read the features, so they are kept.
+    features = plan_features(t, known.unionByName(due_soon), as_of).checkpoint()
+    model = _renewal_model(features, known)
+    scored = model.transform(features.join(due_soon.select("_id"), "_id", "left_semi"))
     return scored.select("_id", "patient_id", probability(scored).alias("renewal_probability"))
 
 
@@ -178,8 +185,9 @@ def renewal_quality(spark: SparkSession, source_dir: str, as_of=None) -> float:
     t = ClinicTables(spark, source_dir)
     day = t.report_date(as_of)
     cutoff = day - dt.timedelta(days=180)
-    model = _renewal_model(t, cutoff)
     labelled = renewal_labels(t.plans)
+    known = _known_renewals(labelled, cutoff)
+    model = _renewal_model(plan_features(t, known, cutoff), known)
     held_out = labelled.where(F.col("due_date").between(F.lit(cutoff), F.lit(day - dt.timedelta(days=91))))
     scored = model.transform(plan_features(t, held_out, day).drop("label")).join(
         held_out.select("_id", "label"), "_id")

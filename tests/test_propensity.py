@@ -23,6 +23,20 @@ def test_renewal_scores_cover_plans_due_soon(spark, sf01):
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
 
 
+def test_renewal_features_are_computed_once(spark, sf001, monkeypatch):
+    compute, plans = propensity.plan_features, []
+
+    def kept(*args):
+        plans.append(compute(*args))
+        return plans[-1]
+
+    monkeypatch.setattr(propensity, "plan_features", kept)
+    scored = propensity.plan_renewal_propensity(spark, sf001)
+    assert len(plans) == 1
+    # Scores come from the stored features: no clinic table but the plans is read again.
+    assert not any("session" in path or "appointment" in path for path in scored.inputFiles())
+
+
 def test_absence_model_quality(spark, sf01):
     auc, loss, base = propensity.absence_quality(spark, sf01)
     assert auc >= 0.60 and loss < base
