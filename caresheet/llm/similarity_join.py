@@ -9,7 +9,7 @@ any text is sent. The exact similarity of the texts decides on the others.
 
 Groups are never expanded into all pairs. Documents with equal sets form one class. In
 each group with an equal block, classes are compared with one pivot, the one that shares
-most blocks. Those that links have not connected after that are compared by whole
+most blocks. Those that links have not connected after that are compared by their
 sketches, in cells of bounded size. Only as many links leave a cell as connect all that are
 near, and the sets of those so connected are compared exactly, in cells again.
 """
@@ -33,6 +33,8 @@ BAND = 1.4
 SKETCH_BITS = 2048
 #: Bits of the outline, a sketch of a sketch that is sent first. It tells most sets of common length apart.
 OUTLINE_BITS = 512
+#: Outlines do not tell sets of more shingles than this apart, so their whole sketches are sent.
+OUTLINED = 768
 #: Classes of one group that are compared in one task; larger groups are cut into several cells.
 CELL = 1024
 #: Shingles of one cell where whole sets are compared.
@@ -156,17 +158,19 @@ def _shared_shingles(left: pa.Array, right: pa.Array, size: int) -> np.ndarray:
     return np.stack([sides[0][1], sides[1][1], np.bincount(both, minlength=len(left)), sides[0][2], sides[1][2]])
 
 
-def _sketch_rows(sketches: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(sketches), -1)
+def _sketch_rows(sketches: pa.Array, size: int) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(sketches), size // 64)
 
 
 def near_pairs(pairs: DataFrame, classes: DataFrame, sketch: str, percent: int) -> DataFrame:
     """``pairs`` (``a``, ``b``: set codes) without those that a ``sketch`` column of their ``classes`` shows to be apart."""
+    bits = OUTLINE_BITS if sketch == "outline" else SKETCH_BITS
+
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
                 sizes = batch.column(2).to_numpy(), batch.column(3).to_numpy()
-                near = may_be_linked(sizes, (_sketch_rows(batch.column(4)), _sketch_rows(batch.column(5))), percent)
+                near = may_be_linked(sizes, (_sketch_rows(batch.column(4), bits), _sketch_rows(batch.column(5), bits)), percent)
                 yield batch.select([0, 1]).filter(pa.array(near))
 
     left, right = (classes.select(F.col("set_code").alias(side), F.col("n_shingles").alias(f"size_{side}"),
@@ -249,14 +253,28 @@ def links_in_cells(members: DataFrame, size: Column, most: int, compare: Callabl
 def near_in_cells(members: DataFrame, percent: int) -> DataFrame:
     """Links that connect all ``members`` of a group with different labels whose sketches are near enough to be linked.
 
-    ``members`` has ``key``, ``set_code``, ``label``, ``n_shingles`` and ``sketch``. Members that are near are
-    connected, not always directly: a group has fewer links than members.
+    ``members`` has ``key``, ``set_code``, ``label``, ``n_shingles`` and ``sketch``, which is an outline for sets of
+    up to ``OUTLINED`` shingles. Members that are near are connected, not always directly: a group has fewer links
+    than members.
     """
     def compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         cell, labels, sizes = (rows[name].to_numpy() for name in ("cell", "label", "n_shingles"))
-        sketches = _sketch_rows(rows["sketch"])
-        return spanning_links(cell, labels, np.arange(len(cell)), lambda row, others: may_be_linked(
-            (sizes[row], sizes[others]), (sketches[row], sketches[others]), percent))
+        large = sizes > OUTLINED
+        sketches = _sketch_rows(rows["sketch"].filter(pa.array(large)), SKETCH_BITS)
+        outlines = np.zeros((len(cell), OUTLINE_BITS // 64), np.uint64)
+        outlines[~large] = _sketch_rows(rows["sketch"].filter(pa.array(~large)), OUTLINE_BITS)
+        # A sketch folded to the length of an outline is the outline.
+        outlines[large] = np.bitwise_xor.reduce(sketches.reshape(len(sketches), SKETCH_BITS // OUTLINE_BITS, outlines.shape[1]), axis=1)
+        place = np.cumsum(large) - 1
+
+        def near(row: int, others: np.ndarray) -> np.ndarray:
+            found = may_be_linked((sizes[row], sizes[others]), (outlines[row], outlines[others]), percent)
+            if large[row] and (both := found & large[others]).any():
+                found[both] = may_be_linked((sizes[row], sizes[others[both]]),
+                                            (sketches[place[row]], sketches[place[others[both]]]), percent)
+            return found
+
+        return spanning_links(cell, labels, np.arange(len(cell)), near)
 
     return links_in_cells(members, F.lit(1), CELL, compare).distinct()
 
@@ -340,7 +358,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     placed = members.where("size > 2").join(labels.withColumnRenamed("node", "set_code"), "set_code", "left").select(
         "key", "set_code", F.coalesce("label", "set_code").alias("label"))
     split = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    sketches = classes.select("set_code", "n_shingles", "sketch")
+    sketches = classes.select("set_code", "n_shingles", F.when(F.col("n_shingles") > OUTLINED, F.col("sketch")).otherwise(
+        F.col("outline")).alias("sketch"))
     near_links = landed(near_in_cells(placed.join(split.select("key"), "key").join(sketches, "set_code"), percent), "near-links")
     if near_links.take(1):
         # Each text is sent once for all the groups in which it has near ones.

@@ -90,8 +90,11 @@ def test_near_texts_of_a_large_group_are_linked_without_all_their_pairs(spark, m
     found = similarity_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {row["doc_id"]: row["component_id"] for row in found} == dict(enumerate(group))
     assert 2 < len(set(group)) < 80 and all(links < members for members, links in sizes)
-    same = spark.range(60).selectExpr("1L key", "id set_code", "id label", "200L n_shingles", "cast(repeat('a', 256) as binary) sketch")
-    assert search(same.coalesce(1), 80).count() < 3 * 60
+    # Small sets have outlines, large ones whole sketches.
+    for shingles, size in ((200, 64), (2000, 256)):
+        same = spark.range(60).selectExpr("1L key", "id set_code", "id label", f"{shingles}L n_shingles",
+                                          f"cast(repeat('a', {size}) as binary) sketch")
+        assert 59 <= search(same.coalesce(1), 80).count() < 3 * 60
 
 
 def test_texts_that_share_only_a_phrase_are_never_compared_whole(spark, monkeypatch):
