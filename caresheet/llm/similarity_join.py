@@ -9,19 +9,17 @@ any text is sent. The exact similarity of the texts decides on the others.
 
 Groups are never expanded into all pairs. Documents with equal sets form one class. In
 each group with an equal block, classes are compared with one pivot, the one that shares
-most blocks. Those that links have not connected after that are compared by their
-sketches, in cells of bounded size. Only as many links leave a cell as connect all that are
-near, and the sets of those so connected are compared exactly, in cells again.
+most blocks. Those that links have not connected after that are compared by whole
+sketches, in cells of bounded size, and only near pairs leave a cell.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caresheet.llm.components import component_labels
@@ -37,8 +35,6 @@ OUTLINE_BITS = 512
 OUTLINED = 768
 #: Classes of one group that are compared in one task; larger groups are cut into several cells.
 CELL = 1024
-#: Shingles of one cell where whole sets are compared.
-CELL_SHINGLES = 1 << 18
 #: Blocks beyond D: a block without any shingle is not joined on, so a few are spare.
 SPARE_BLOCKS = 3
 
@@ -199,40 +195,41 @@ def verified_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size:
             .mapInArrow(verified, "a long, b long"))
 
 
-def spanning_links(cell: np.ndarray, labels: np.ndarray, roots: np.ndarray,
-                   near: Callable[[int, np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Links between rows of one ``cell`` and different ``labels``, as few as connect all rows that ``near`` ones lead to.
+def near_in_cells(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of a group's ``members`` with different labels whose sketches are near enough to be linked.
 
-    ``near`` tells which of some later rows are near to a row. Rows with equal ``roots`` are connected from the start.
-    """
-    left, right, roots = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], roots.copy()
-    starts, ends = (np.searchsorted(cell, cell, side).tolist() for side in ("left", "right"))
-    for row, (start, end) in enumerate(zip(starts, ends)):
-        others = row + 1 + np.flatnonzero((roots[row + 1:end] != roots[row]) & (labels[row + 1:end] != labels[row]))
-        found = others[near(row, others)] if len(others) else others
-        if len(found):
-            joined, first = np.unique(roots[found], return_index=True)
-            left.append(np.full(len(first), row))
-            right.append(found[first])
-            roots[start:end][np.isin(roots[start:end], joined)] = roots[row]
-    return np.concatenate(left), np.concatenate(right)
-
-
-def links_in_cells(members: DataFrame, size: Column, most: int, compare: Callable[[pa.Table], tuple]) -> DataFrame:
-    """Links ``a``, ``b`` (set codes) that ``compare`` finds in groups of ``members``, by row numbers in a table of whole cells.
-
-    ``members`` has ``key``, ``set_code`` and what is compared. A group whose ``size`` adds up to n times
-    ``most`` is cut into n cells, which become n * (n + 1) / 2 tasks' worth of cell pairs.
+    ``members`` has ``key``, ``set_code``, ``label``, ``n_shingles`` and ``sketch``, which is an
+    outline for sets of up to ``OUTLINED`` shingles. A group of
+    n cells of members becomes n * (n + 1) / 2 tasks' worth of cell pairs.
     """
-    cells = members.groupBy("key").agg(F.ceil(F.sum(size) / most).alias("cells"))
+    cells = members.groupBy("key").agg(F.ceil(F.count("*") / CELL).alias("cells"))
     mine = F.pmod(F.xxhash64("set_code"), F.col("cells"))
     placed = (members.join(cells, "key").withColumn("mine", mine)
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cells") - 1)))
-              .withColumn("cell", F.xxhash64("key", F.least("mine", "other"), F.greatest("mine", "other"))))
+              .withColumn("low", F.least("mine", "other")).withColumn("high", F.greatest("mine", "other")))
 
     def compared(rows: pa.Table) -> pa.RecordBatch:
-        codes = rows["set_code"].to_numpy()
-        return pa.RecordBatch.from_arrays([pa.array(codes[side]) for side in compare(rows)], ["a", "b"])
+        cell, codes, labels, sizes = (rows[name].to_numpy() for name in ("cell", "set_code", "label", "n_shingles"))
+        large = sizes > OUTLINED
+        sketches, place = _sketch_rows(rows["sketch"].filter(pa.array(large)), SKETCH_BITS), np.cumsum(large) - 1
+        outlines = np.zeros((len(cell), OUTLINE_BITS // 64), np.uint64)
+        outlines[~large] = _sketch_rows(rows["sketch"].filter(pa.array(~large)), OUTLINE_BITS)
+        # A sketch folded to the length of an outline is the outline.
+        outlines[large] = np.bitwise_xor.reduce(
+            sketches.reshape(len(sketches), SKETCH_BITS // OUTLINE_BITS, outlines.shape[1]), axis=1)
+        pairs, at, step = [np.zeros((0, 2), np.int64)], np.arange(len(codes)), 1
+        # All cells at once: each row against the next one of its cell, then the one after that, and so on.
+        while len(at := at[at < len(codes) - step]) and len(at := at[cell[at] == cell[at + step]]):
+            apart = at[labels[at] != labels[at + step]]
+            near = apart[may_be_linked((sizes[apart], sizes[apart + step]), (outlines[apart], outlines[apart + step]), percent)]
+            both = large[near] & large[near + step]
+            left, right = near[both], near[both] + step
+            both[both] = ~may_be_linked((sizes[left], sizes[right]), (sketches[place[left]], sketches[place[right]]), percent)
+            near = near[~both]
+            pairs.append(np.sort(np.stack([codes[near], codes[near + step]], axis=1), axis=1))
+            step += 1
+        found = np.unique(np.concatenate(pairs), axis=0)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -246,79 +243,8 @@ def links_in_cells(members: DataFrame, size: Column, most: int, compare: Callabl
         if rest:
             yield compared(rest)
 
-    return (placed.drop("key", "cells", "mine", "other").repartition("cell").sortWithinPartitions("cell")
-            .mapInArrow(searched, "a long, b long"))
-
-
-def near_in_cells(members: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all ``members`` of a group with different labels whose sketches are near enough to be linked.
-
-    ``members`` has ``key``, ``set_code``, ``label``, ``n_shingles`` and ``sketch``, which is an outline for sets of
-    up to ``OUTLINED`` shingles. Members that are near are connected, not always directly: a group has fewer links
-    than members.
-    """
-    def compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        cell, labels, sizes = (rows[name].to_numpy() for name in ("cell", "label", "n_shingles"))
-        large = sizes > OUTLINED
-        sketches = _sketch_rows(rows["sketch"].filter(pa.array(large)), SKETCH_BITS)
-        outlines = np.zeros((len(cell), OUTLINE_BITS // 64), np.uint64)
-        outlines[~large] = _sketch_rows(rows["sketch"].filter(pa.array(~large)), OUTLINE_BITS)
-        # A sketch folded to the length of an outline is the outline.
-        outlines[large] = np.bitwise_xor.reduce(sketches.reshape(len(sketches), SKETCH_BITS // OUTLINE_BITS, outlines.shape[1]), axis=1)
-        place = np.cumsum(large) - 1
-
-        def near(row: int, others: np.ndarray) -> np.ndarray:
-            found = may_be_linked((sizes[row], sizes[others]), (outlines[row], outlines[others]), percent)
-            if large[row] and (both := found & large[others]).any():
-                found[both] = may_be_linked((sizes[row], sizes[others[both]]),
-                                            (sketches[place[row]], sketches[place[others[both]]]), percent)
-            return found
-
-        return spanning_links(cell, labels, np.arange(len(cell)), near)
-
-    return links_in_cells(members, F.lit(1), CELL, compare).distinct()
-
-
-def class_shingles(classes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """``set_code`` and shingle ``codes`` of ``classes``, from the text of the document that stands for each."""
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            first = 0
-            for codes, bounds in shingle_sets(batch.column(1), size):
-                names = batch.column(0).slice(first, len(bounds) - 1)
-                lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(codes.view(np.int64)))
-                # Where ids repeat, only rows with the right text count.
-                yield pa.RecordBatch.from_arrays([names, lists], ["set_code", "codes"]).filter(
-                    pa.array(names.to_numpy() == set_codes(codes, bounds)))
-                first += len(names)
-
-    texts = docs.select("doc_id", "text").join(classes.select("doc_id", "set_code"), "doc_id").select("set_code", "text")
-    return texts.mapInArrow(listed, "set_code long, codes array<bigint>").dropDuplicates(["set_code"])
-
-
-def linked_in_cells(members: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all ``members`` of a group with at least ``percent`` % of their shingles in common.
-
-    ``members`` has ``key``, ``set_code``, ``label`` and ``codes``. Those with equal labels are connected already.
-    """
-    def compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        cell, labels, lists = rows["cell"].to_numpy(), rows["label"].to_numpy(), rows["codes"].combine_chunks()
-        sizes = pc.list_value_length(lists).to_numpy().astype(np.int64)
-        bounds, ends = np.append(0, np.cumsum(sizes)), np.searchsorted(cell, cell, "right")
-        numbers = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
-        mine = np.zeros(len(numbers), bool)
-
-        def linked(row: int, others: np.ndarray) -> np.ndarray:
-            own, first = numbers[bounds[row]:bounds[row + 1]], bounds[row + 1]
-            mine[own] = True
-            shared = np.add.reduceat(mine[numbers[first:bounds[ends[row]]]], bounds[row + 1:ends[row]] - first, dtype=np.int64)
-            mine[own] = False
-            shared = shared[others - row - 1]
-            return 100 * shared >= percent * (sizes[row] + sizes[others] - shared)
-
-        return spanning_links(cell, labels, labels, linked)
-
-    return links_in_cells(members, F.size("codes"), CELL_SHINGLES, compare)
+    return (placed.select(F.xxhash64("key", "low", "high").alias("cell"), "set_code", "label", "n_shingles", "sketch")
+            .repartition("cell").sortWithinPartitions("cell").mapInArrow(searched, "a long, b long").distinct())
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -358,16 +284,12 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     placed = members.where("size > 2").join(labels.withColumnRenamed("node", "set_code"), "set_code", "left").select(
         "key", "set_code", F.coalesce("label", "set_code").alias("label"))
     split = placed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-    sketches = classes.select("set_code", "n_shingles", F.when(F.col("n_shingles") > OUTLINED, F.col("sketch")).otherwise(
+    outlines = classes.select("set_code", "n_shingles", F.when(F.col("n_shingles") > OUTLINED, F.col("sketch")).otherwise(
         F.col("outline")).alias("sketch"))
-    near_links = landed(near_in_cells(placed.join(split.select("key"), "key").join(sketches, "set_code"), percent), "near-links")
-    if near_links.take(1):
-        # Each text is sent once for all the groups in which it has near ones.
-        clusters = landed(component_labels(near_links).toDF("set_code", "key"), "near-clusters")
-        shingled = class_shingles(classes.join(clusters, "set_code", "left_semi"), docs, size)
-        rest = (clusters.join(labels.withColumnRenamed("node", "set_code"), "set_code", "left")
-                .withColumn("label", F.coalesce("label", "set_code")).join(shingled, "set_code"))
-        links = links.unionByName(landed(linked_in_cells(landed(rest, "near-shingles"), percent), "similar"))
+    apart = placed.join(split.select("key"), "key").join(outlines, "set_code")
+    rest = near(near_in_cells(apart, percent).join(stars, ["a", "b"], "left_anti"))
+    if rest.take(1):
+        links = links.unionByName(verified_links(rest, classes, docs, size, percent))
         labels = component_labels(links)
 
     rooted = classes.select("set_code", "doc_id").join(labels.withColumnRenamed("node", "set_code"), "set_code", "left").select(
