@@ -35,7 +35,10 @@ OUTLINE_BITS = 512
 OUTLINED = 768
 #: Classes of one group that are compared in one task; larger groups are cut into several cells.
 CELL = 1024
-#: Blocks beyond D: a block without any shingle is not joined on, so a few are spare.
+#: Blocks for each shingle that similar sets can differ in. Only the fullest are joined on: one with a single shingle is
+#: equal wherever two texts share a phrase.
+MORE_BLOCKS = 1.3
+#: Blocks beyond these: a block without any shingle is not joined on, so a few are spare.
 SPARE_BLOCKS = 3
 
 
@@ -70,19 +73,28 @@ def set_codes(codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _sketch_blocks(codes: np.ndarray, of: np.ndarray, bands: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys of the non-empty sketch blocks of each set in its size band, and the text that each is from."""
-    most = np.ceil(BAND ** (bands + 1))
-    blocks = (np.floor(2 * most * (1 - similarity) / (1 + similarity)) + 1 + SPARE_BLOCKS).astype(np.uint64)[of]
+    """Join keys of the fullest sketch blocks of each set in its size band, and the text that each is from.
+
+    A set that can differ from linked ones in D shingles gives D + 1 blocks, of which one at least
+    is equal in both. All sets rank blocks by the same rule, so the set with the lower limit gives that block too.
+    """
+    most, counts = np.ceil(BAND ** (bands + 1)), np.bincount(of, minlength=len(bands))
+    share = (1 - similarity) / (1 + similarity)
+    blocks = (np.floor(2 * most * share * MORE_BLOCKS) + 1 + SPARE_BLOCKS).astype(np.uint64)[of]
+    given = np.floor((counts + np.minimum(most, counts / similarity)) * share + 1e-6) + 1
     # Codes are sorted, so those of a block lie side by side.
     block = ((codes >> np.uint64(32)) * blocks) >> np.uint64(32)
     new = np.ones(len(codes), bool)
     new[1:] = (block[1:] != block[:-1]) | (of[1:] != of[:-1])
     starts = np.flatnonzero(new)
-    keys = mixed(block[starts] * np.uint64(1 << 10) + bands[of[starts]].astype(np.uint64))
+    keys, owners = mixed(block[starts] * np.uint64(1 << 10) + bands[of[starts]].astype(np.uint64)), of[starts]
     for shift in (0, 6):  # two sketches of different bits make chance agreement rare
         bits = np.uint64(1) << ((codes >> np.uint64(shift)) & np.uint64(63))
         keys = mixed(keys ^ np.bitwise_xor.reduceat(bits, starts)) if len(starts) else keys
-    return keys.view(np.int64), of[starts]
+    order = np.lexsort((keys, -np.diff(starts, append=len(codes)), owners))
+    keys, owners = keys[order], owners[order]
+    kept = np.arange(len(owners)) - np.searchsorted(owners, owners) < given[owners]
+    return keys[kept].view(np.int64), owners[kept]
 
 
 def _sketches(codes: np.ndarray, of: np.ndarray, texts: int, size: int) -> pa.Array:

@@ -75,6 +75,20 @@ def test_long_texts_that_share_a_phrase_are_told_apart_in_their_cell(spark):
     assert [tuple(row) for row in similarity_join.near_in_cells(members, 80).collect()] == [(19, 20)]
 
 
+def test_texts_are_joined_if_nearly_equal_but_not_for_a_phrase(spark):
+    rng = random.Random(4)
+    # Made up for the test: different texts with one stock phrase, and pairs of texts that share just over 80 % of their shingles.
+    texts = [f"one stock phrase of six words {invented(rng, 400, 10_000)}" for _ in range(200)]
+    pairs = []
+    for count in [5, 7, 12, 20, 33, 47, 80, 150, 300, 700] * 20:
+        text = invented(rng, count, 10_000)
+        pairs += [text, f"{text} {invented(rng, (count - 4) // 4, 10_000)}".strip()]
+    rows = spark.createDataFrame(list(enumerate(texts + pairs)), "doc_id long, text string")
+    keys = {row["doc_id"]: set(row["keys"]) for row in similarity_join.sketch_documents(rows, 5, 0.8).collect()}
+    assert sum(bool(keys[i] & keys[j]) for i in range(200) for j in range(i)) <= 10
+    assert all(keys[i] & keys[i + 1] for i in range(200, len(keys), 2))
+
+
 def test_texts_that_share_only_a_phrase_are_never_compared_whole(spark, monkeypatch):
     rng, compared = random.Random(3), []
     phrase, text = invented(rng, 40), invented(rng, 120, 10_000)
