@@ -190,9 +190,10 @@ def near_pairs(pairs: DataFrame, classes: DataFrame, sketch: str, percent: int)
 def verified_links(pairs: DataFrame, classes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``: set codes) whose texts have at least ``percent`` % of their shingles in common."""
     members = pairs.select(F.col("a").alias("set_code")).union(pairs.select("b")).distinct()
+    # Stored first, so that Spark knows how few they are and sends them to the texts instead of shuffling all texts.
+    members = landed(members.join(classes, "set_code").select("set_code", "doc_id"), "link-members")
     # The text of one document stands for each class; with repeated ids, the codes below tell which row it is.
-    texts = landed(docs.select("doc_id", "text").join(
-        members.join(classes, "set_code"), "doc_id").select("set_code", "text"), "link-texts")
+    texts = landed(docs.select("doc_id", "text").join(members, "doc_id").select("set_code", "text"), "link-texts")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -120,6 +120,28 @@ def test_measures_equal_brute_force(docs, none):
     assert quality_rules.keep_good_documents(none).count() == 0
 
 
+def test_only_texts_of_near_pairs_are_shuffled(spark, monkeypatch):
+    rng = random.Random(11)
+    rows = [(i, invented(rng, 20)) for i in range(3000)]
+    rows += [(3000 + i, f"{text} more") for i, text in rows[:5]]
+    plans, landed = {}, similarity_join.landed
+
+    def recorded(rows, purpose):
+        plans[purpose] = rows._jdf.queryExecution().executedPlan().toString()
+        return landed(rows, purpose)
+
+    monkeypatch.setattr(similarity_join, "landed", recorded)
+    # Room for the ids of near pairs, but not for those of all texts.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        linked = similarity_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert {row["doc_id"]: row["component_id"] for row in linked.where("component_id != doc_id").collect()} == {
+            3000 + i: i for i in range(5)}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans["link-texts"] and "SortMergeJoin" not in plans["link-texts"]
+
+
 def test_repeated_passages_are_found_and_cut(spark, none):
     rng = random.Random(3)
     shared = invented(rng, 70, 5000)
